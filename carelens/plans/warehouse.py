@@ -427,6 +427,40 @@ def publish_warehouse(spark: SparkSession, root, target: str | None = None) -> D
 
 # ---------------------------------------------------------------- reference SQL (DuckDB)
 
+def type_group_sql(c: str) -> str:
+    return (
+        f"CASE WHEN contains(lower({c}), 'critical access') THEN 'Critical Access' "
+        f"WHEN contains(lower({c}), 'acute care') THEN 'Acute Care' ELSE 'Other' END"
+    )
+
+
+def ownership_group_sql(c: str) -> str:
+    def has(needle: str) -> str:
+        return f"contains(lower({c}), '{needle}')"
+
+    return (
+        f"CASE WHEN {has('veterans')} OR {has('federal')} THEN 'Veterans/Federal' "
+        f"WHEN {has('government')} THEN 'Government' "
+        f"WHEN {has('non-profit')} OR {has('nonprofit')} THEN 'Nonprofit' "
+        f"WHEN {has('physician')} THEN 'Physician-Owned' "
+        f"WHEN {has('for-profit')} OR {has('proprietary')} THEN 'For-Profit' ELSE 'Other' END"
+    )
+
+
+def emergency_flag_sql(c: str) -> str:
+    return f"CASE WHEN {c} = 'Yes' THEN true WHEN {c} = 'No' THEN false END"
+
+
+def dimension_select_sql(source: str) -> str:
+    """Dimension columns from cleaned facility rows."""
+    return (
+        "SELECT facility_id, facility_name, city_town, state, county_parish, "
+        f"{type_group_sql('hospital_type')} AS hospital_type_group, "
+        f"{ownership_group_sql('hospital_ownership')} AS ownership_group, "
+        f"{emergency_flag_sql('emergency_services')} AS has_emergency_services FROM {source}"
+    )
+
+
 FACILITY_CLEAN_SQL = ", ".join(f"{q.clean(c)} AS {c}" for c in FACILITY_COLUMNS)
 
 WAREHOUSE_CTES_SQL = f"""
@@ -440,20 +474,7 @@ facility_conflict AS (
 facility_agreed AS (
     SELECT * FROM facility_distinct WHERE facility_id NOT IN (SELECT facility_id FROM facility_conflict)
 ),
-dim_hospital AS (
-    SELECT facility_id, facility_name, city_town, state, county_parish,
-        CASE WHEN contains(lower(hospital_type), 'critical access') THEN 'Critical Access'
-             WHEN contains(lower(hospital_type), 'acute care') THEN 'Acute Care'
-             ELSE 'Other' END AS hospital_type_group,
-        CASE WHEN contains(lower(hospital_ownership), 'veterans') OR contains(lower(hospital_ownership), 'federal') THEN 'Veterans/Federal'
-             WHEN contains(lower(hospital_ownership), 'government') THEN 'Government'
-             WHEN contains(lower(hospital_ownership), 'non-profit') OR contains(lower(hospital_ownership), 'nonprofit') THEN 'Nonprofit'
-             WHEN contains(lower(hospital_ownership), 'physician') THEN 'Physician-Owned'
-             WHEN contains(lower(hospital_ownership), 'for-profit') OR contains(lower(hospital_ownership), 'proprietary') THEN 'For-Profit'
-             ELSE 'Other' END AS ownership_group,
-        CASE WHEN emergency_services = 'Yes' THEN true WHEN emergency_services = 'No' THEN false END AS has_emergency_services
-    FROM facility_agreed
-),
+dim_hospital AS ({dimension_select_sql('facility_agreed')}),
 fact_overall_rating AS (
     SELECT facility_id, {q.star('hospital_overall_rating')} AS overall_rating,
         {q.star('hospital_overall_rating')} IS NOT NULL AS is_available
