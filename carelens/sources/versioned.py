@@ -44,6 +44,18 @@ def read_current(spark: SparkSession, path: str, schema) -> DataFrame | None:
     return spark.read.schema(schema).parquet(f"{path}/v={versions[-1]}")
 
 
+def read_before(spark: SparkSession, path: str, version: int, schema) -> DataFrame | None:
+    """The greatest committed version below ``version``, or ``None``.
+
+    A replayed batch rebuilds its version from the same predecessor, so the
+    result is identical, and no job ever reads the folder it overwrites.
+    """
+    earlier = [v for v in committed_versions(spark, path) if v < version]
+    if not earlier:
+        return None
+    return spark.read.schema(schema).parquet(f"{path}/v={earlier[-1]}")
+
+
 def commit_version(df: DataFrame, path: str, version: int) -> DataFrame:
     """Write ``df`` as version ``version`` (replacing any earlier attempt) and read it back."""
     target = f"{path}/v={version}"
