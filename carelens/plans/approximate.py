@@ -59,9 +59,10 @@ def approx_ed_percentile(
     row count n. A score's share of rows strictly below it is estimated by the
     share of grid quantiles below it, then rescaled from n to n - 1 to match
     percent rank. The estimate is off by at most 2/grid plus twice the sketch's
-    rank error (0.0022 with the defaults). The quantile table is one small
-    array per measure, so it is broadcast and every row is scored where it
-    lies, with no shuffle of the rows themselves.
+    rank error (0.0022 with the defaults). The quantile table holds one small
+    array per measure; AQE broadcasts it once its measured size is known to be
+    under the threshold, so every row is scored where it lies, with no shuffle
+    of the rows themselves.
     """
     wh = warehouse(spark, root)
     scored = latest_snapshot(ed_rows(wh.timely), "end_date").where(F.col("score_num").isNotNull())
@@ -71,7 +72,7 @@ def approx_ed_percentile(
         F.count(F.lit(1)).alias("_n"),
         F.percentile_approx("score_num", probabilities, accuracy).alias("_q"),
     )
-    joined = collapsed.join(F.broadcast(sketches), "measure_id")
+    joined = collapsed.join(sketches, "measure_id")
     below = F.size(F.filter("_q", lambda x: x < F.col("score_num"))) / F.lit(float(grid))
     pct = F.when(F.col("_n") > 1, F.least(F.lit(1.0), below * F.col("_n") / (F.col("_n") - 1))).otherwise(F.lit(0.0))
     return joined.select(

@@ -131,9 +131,10 @@ def facility_measure_coverage(spark: SparkSession, root) -> DataFrame:
 def measure_catalog_check(spark: SparkSession, root) -> DataFrame:
     """Measures seen in the extract against the measure catalog.
 
-    The catalog is a fixed list of a few dozen measures, so the extract side
-    is aggregated per measure against a broadcast copy of it; the outer join
-    then pairs two tables of one row per measure.
+    The extract side is joined to the catalog and aggregated per measure; AQE
+    broadcasts the catalog when its measured size is under the broadcast
+    threshold and keeps a sort-merge join otherwise. The outer join then pairs
+    two tables of one row per measure.
     """
     wh = warehouse(spark, root)
     catalog = wh.catalog.select("measure_id", F.col("condition").alias("catalog_condition"))
@@ -142,7 +143,7 @@ def measure_catalog_check(spark: SparkSession, root) -> DataFrame:
     )
     mismatch = F.col("catalog_condition").isNotNull() & (F.col("condition") != F.col("catalog_condition"))
     seen = (
-        care.join(F.broadcast(catalog), "measure_id", "left")
+        care.join(catalog, "measure_id", "left")
         .groupBy("measure_id")
         .agg(
             F.count(F.lit(1)).alias("rows"),

@@ -347,12 +347,11 @@ def ed_index_year_change(spark: SparkSession, root) -> DataFrame:
 def direction_aware_ed_index(spark: SparkSession, root) -> DataFrame:
     """ED index whose percentiles follow each measure's direction of better performance.
 
-    The catalog is a fixed list of a few dozen measures, so it is broadcast.
+    The catalog join is left to AQE, which broadcasts it when its measured size
+    is under the threshold.
     """
     wh = warehouse(spark, root)
-    directions = F.broadcast(
-        wh.catalog.where(F.col("lower_is_better").isNotNull()).select("measure_id", "lower_is_better")
-    )
+    directions = wh.catalog.where(F.col("lower_is_better").isNotNull()).select("measure_id", "lower_is_better")
     ed = ed_rows(wh.timely).join(directions, "measure_id")
     d_rows = latest_snapshot(ed, "end_date", scope=ed_rows(wh.timely)).where(F.col("score_num").isNotNull())
     collapsed = collapse_duplicates(d_rows, ED_KEY + ["lower_is_better"], label="measure_name")
