@@ -17,7 +17,6 @@ DIGITS_PATTERN = r"^[0-9]+\z"
 RATE_PATTERN = r"^[0-9]+(\.[0-9]+)?\z"
 DECIMAL_PATTERN = r"^-?[0-9]+(\.[0-9]+)?\z"
 ISO_DATE_PATTERN = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}\z"
-ISO_DATE_FORMAT = "yyyy-MM-dd"
 
 MICROS_PER_DAY = 86_400_000_000
 
@@ -74,9 +73,13 @@ def parse_iso_date(c: Column | str) -> Column:
     """A valid ``yyyy-MM-dd`` date after trimming spaces, else NULL.
 
     ``2024``, ``12/31/2024``, ``2024-02-30`` and a trailing CR are all NULL.
+    Once the pattern has fixed the layout, a plain cast reads the date with
+    Spark's own date parser, which is much cheaper per row than a
+    format-driven ``to_date`` and gives the same result, impossible days
+    included.
     """
     text = trim_spaces(c)
-    return F.when(text.rlike(ISO_DATE_PATTERN), F.try_to_date(text, ISO_DATE_FORMAT))
+    return F.when(text.rlike(ISO_DATE_PATTERN), text.try_cast("date"))
 
 
 def utc_day(ts: Column | str) -> Column:

@@ -209,6 +209,23 @@ def ed_national_kpi(spark: SparkSession, root) -> DataFrame:
     )
 
 
+def ed_index_spread_by_state(spark: SparkSession, root) -> DataFrame:
+    """How far hospital ED indexes spread inside each state, each hospital once.
+
+    A state mean hides whether a state's hospitals are alike or far apart;
+    the sample deviation, lowest and highest index show the within-state
+    variation. A state with one hospital has a NULL deviation.
+    """
+    hospitals = ed_hospital_index_unsorted(spark, root)
+    return hospitals.groupBy("state").agg(
+        F.count(F.lit(1)).alias("hospitals"),
+        rnd(F.avg("ed_performance_index"), 4).alias("avg_ed_performance_index"),
+        rnd(F.stddev_samp("ed_performance_index"), 4).alias("stddev_ed_performance_index"),
+        F.min("ed_performance_index").alias("min_ed_performance_index"),
+        F.max("ed_performance_index").alias("max_ed_performance_index"),
+    ).orderBy(F.col("stddev_ed_performance_index").desc_nulls_last(), F.col("state"))
+
+
 def county_ed_index(spark: SparkSession, root) -> DataFrame:
     """Mean hospital ED index per state and county, with the best hospital of each."""
     hospitals = ed_hospital_index_unsorted(spark, root)
@@ -457,6 +474,12 @@ ED_NATIONAL_KPI_SQL = with_ed(f"""
 SELECT count(*)::BIGINT AS hospitals, {q.rnd('avg(ed_performance_index)', 4)} AS avg_ed_performance_index,
     {q.rnd('avg(avg_ed_minutes)', 2)} AS avg_ed_minutes FROM ed_index""")
 
+ED_INDEX_SPREAD_BY_STATE_SQL = with_ed(f"""
+SELECT state, count(*)::BIGINT AS hospitals, {q.rnd('avg(ed_performance_index)', 4)} AS avg_ed_performance_index,
+    {q.rnd('stddev_samp(ed_performance_index)', 4)} AS stddev_ed_performance_index,
+    min(ed_performance_index) AS min_ed_performance_index, max(ed_performance_index) AS max_ed_performance_index
+FROM ed_index GROUP BY state""")
+
 COUNTY_ED_INDEX_SQL = with_ed(f"""
 SELECT state, county_parish, count(*)::BIGINT AS hospitals,
     {q.rnd('avg(ed_performance_index)', 4)} AS avg_ed_performance_index,

@@ -24,10 +24,32 @@ LOCAL_CONF = {
 }
 
 
-def local_session(app: str = "carelens", cores: int | str = "*", **conf: str) -> SparkSession:
-    """A local session with the settings the jobs are tuned for."""
+def preset(key: str) -> bool:
+    """Whether the Spark configuration files or launcher already set ``key``.
+
+    Core settings such as ``spark.checkpoint.dir`` cannot change once a
+    session runs, so a fallback value has to go to the builder, and only
+    when nothing set it before.
+    """
+    from pyspark import SparkConf, SparkContext
+
+    SparkContext._ensure_initialized()
+    return SparkConf().contains(key)
+
+
+def local_session(
+    app: str = "carelens", cores: int | str = "*", checkpoint_fallback: str | None = None, **conf: str
+) -> SparkSession:
+    """A local session with the settings the jobs are tuned for.
+
+    ``checkpoint_fallback`` becomes ``spark.checkpoint.dir`` only when the
+    configuration does not name one already.
+    """
     builder = SparkSession.builder.master(f"local[{cores}]").appName(app)
-    for key, value in {**LOCAL_CONF, **conf}.items():
+    settings = {**LOCAL_CONF, **conf}
+    if checkpoint_fallback and "spark.checkpoint.dir" not in settings and not preset("spark.checkpoint.dir"):
+        settings["spark.checkpoint.dir"] = checkpoint_fallback
+    for key, value in settings.items():
         builder = builder.config(key, value)
     spark = builder.getOrCreate()
     spark.sparkContext.setLogLevel("ERROR")

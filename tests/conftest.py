@@ -22,8 +22,6 @@ def data_dir() -> str:
 def spark():
     scratch = tempfile.mkdtemp(prefix="carelens-tests-", dir="/tmp")
     conf = {"spark.sql.warehouse.dir": f"{scratch}/warehouse"}
-    session = local_session("carelens-tests", cores=4, **conf)
-    if not session.conf.get("spark.checkpoint.dir", None):
-        session.conf.set("spark.checkpoint.dir", f"{scratch}/checkpoints")
+    session = local_session("carelens-tests", cores=4, checkpoint_fallback=f"{scratch}/checkpoints", **conf)
     yield session
     session.stop()

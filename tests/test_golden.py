@@ -156,6 +156,15 @@ def test_ed_extremes_and_national(spark, root):
     assert rows(timeliness.ed_national_kpi(spark, root)) == [(4, 0.6042, 159.17)]
 
 
+def test_ed_index_spread_by_state(spark, root):
+    # UT holds A (0.5) and B (0.75): mean 0.625, sample deviation 0.125 * sqrt(2).
+    assert rows(timeliness.ed_index_spread_by_state(spark, root)) == [
+        ("UT", 2, 0.625, 0.1768, 0.5, 0.75),
+        (None, 1, 0.25, None, 0.25, 0.25),
+        ("TX", 1, 0.9167, None, 0.9167, 0.9167),
+    ]
+
+
 def test_latest_detail_and_within_state(spark, root):
     assert timeliness.latest_measure_detail(spark, root).count() == 7
     ranks = dict(
