@@ -36,8 +36,14 @@ def clean_text(c: Column | str) -> Column:
 
 
 def strip_line_breaks(c: Column | str) -> Column:
-    """Delete every CR and LF character."""
-    return F.translate(_col(c), "\r\n", "")
+    """Delete every CR and LF character.
+
+    Only the few values that hold a line break go through ``translate``; a
+    byte search decides that far more cheaply than ``translate`` runs.
+    """
+    text = _col(c)
+    has_break = text.contains("\r") | text.contains("\n")
+    return F.when(has_break, F.translate(text, "\r\n", "")).otherwise(text)
 
 
 def _guarded(c: Column | str, pattern: str, type_name: str) -> Column:

@@ -12,9 +12,11 @@ def latest_snapshot(df: DataFrame, date: str, scope: DataFrame | None = None) ->
     """Rows of ``df`` at the greatest non-NULL ``date`` of ``scope`` (default ``df``).
 
     The greatest date is an uncorrelated scalar subquery: Spark computes it
-    once with a partial aggregate and then filters with the value, which also
-    reaches the Parquet reader as a pushed filter. The result is empty when
-    every date is NULL.
+    once with a partial aggregate and then filters with the value. On a table
+    partitioned by ``date`` (the published timely-care fact) the filter is a
+    partition filter, so only the latest period's files are read; on a raw
+    extract the date is parsed from text, so the filter runs after parsing.
+    The result is empty when every date is NULL.
     """
     source = df if scope is None else scope
     latest = source.agg(F.max(date)).scalar()
