@@ -78,6 +78,29 @@ def rating_by_emergency_services(spark: SparkSession, root) -> DataFrame:
     )
 
 
+def rating_spread_by_state(spark: SparkSession, root) -> DataFrame:
+    """How uneven overall ratings are inside each state, each rated hospital once.
+
+    Beside the state mean, the sample deviation and the lowest and highest
+    star show whether a state's hospitals are alike or far apart. A state
+    with one rated hospital has a NULL deviation; a NULL state is its own row.
+    One aggregation with map-side partial sums; nothing is collected.
+    """
+    wh = warehouse(spark, root)
+    stars = F.col("overall_rating").cast("double")
+    return (
+        wh.rated.groupBy("state")
+        .agg(
+            F.count(F.lit(1)).alias("hospitals_with_rating"),
+            rnd(F.avg(stars), 2).alias("avg_rating"),
+            rnd(F.stddev_samp(stars), 2).alias("stddev_rating"),
+            F.min("overall_rating").alias("min_rating"),
+            F.max("overall_rating").alias("max_rating"),
+        )
+        .orderBy(F.col("stddev_rating").desc_nulls_last(), F.col("state").asc())
+    )
+
+
 def national_rating_kpi(spark: SparkSession, root) -> DataFrame:
     """National count of rated hospitals and their mean rating, each hospital once."""
     wh = warehouse(spark, root)
@@ -143,6 +166,13 @@ RATING_BY_TYPE_OWNERSHIP_SQL = with_warehouse(_summary_sql("hospital_type_group,
 RATING_BY_TYPE_OWNERSHIP_ALL_SQL = with_warehouse(_summary_sql("hospital_type_group, ownership_group", 1))
 RATING_BY_EMERGENCY_SERVICES_SQL = with_warehouse(_summary_sql("has_emergency_services"))
 
+RATING_SPREAD_BY_STATE_SQL = with_warehouse(f"""
+SELECT state, count(*)::BIGINT AS hospitals_with_rating,
+    {q.rnd('avg(CAST(overall_rating AS DOUBLE))', 2)} AS avg_rating,
+    {q.rnd('stddev_samp(CAST(overall_rating AS DOUBLE))', 2)} AS stddev_rating,
+    min(overall_rating) AS min_rating, max(overall_rating) AS max_rating
+FROM rated GROUP BY state""")
+
 NATIONAL_RATING_KPI_SQL = with_warehouse(f"""
 SELECT count(*)::BIGINT AS hospitals_with_rating,
     {q.rnd('avg(CAST(overall_rating AS DOUBLE))', 2)} AS avg_rating

@@ -41,6 +41,7 @@ from carelens.plans.warehouse import warehouse, with_warehouse
 
 ED_CONDITION = "Emergency Department"
 VOLUME_MEASURE = "EDV"
+MINUTES_UNIT = "minutes"
 
 ED_KEY = ["facility_id", "measure_id", "score_num", "sample_num", "end_date"]
 
@@ -226,6 +227,39 @@ def ed_index_spread_by_state(spark: SparkSession, root) -> DataFrame:
     ).orderBy(F.col("stddev_ed_performance_index").desc_nulls_last(), F.col("state"))
 
 
+def ed_minutes_by_type(spark: SparkSession, root) -> DataFrame:
+    """Latest ED waiting times per hospital type and measure: count, mean, spread and range.
+
+    Only the catalog's minutes measures take part, so every figure is in
+    minutes, unlike ``avg_ed_minutes`` of the index, which mixes in percents.
+    The latest date is that of all ED rows without the volume band, as for
+    the hospital index. Exact duplicate rows collapse, and a hospital with
+    two different scores for a measure at that date counts once, with their
+    mean. Hospitals missing from the dimension drop out.
+
+    The catalog is a fixed list of measures, so its semi join and the
+    dimension join are broadcasts once AQE has measured them; both
+    aggregations combine map-side before their shuffles.
+    """
+    wh = warehouse(spark, root)
+    minutes = wh.catalog.where(F.col("unit") == MINUTES_UNIT).select("measure_id")
+    latest = latest_snapshot(ed_rows(wh.timely), "end_date").where(F.col("score_num").isNotNull())
+    timed = latest.join(minutes, "measure_id", "left_semi")
+    collapsed = collapse_duplicates(timed, ED_KEY, label="measure_name")
+    typed = collapsed.join(wh.dim.select("facility_id", "hospital_type_group"), "facility_id")
+    per_hospital = typed.groupBy("hospital_type_group", "measure_id", "facility_id").agg(
+        F.max("measure_name").alias("measure_name"), F.avg("score_num").alias("minutes")
+    )
+    return per_hospital.groupBy("hospital_type_group", "measure_id").agg(
+        F.max("measure_name").alias("measure_name"),
+        F.count(F.lit(1)).alias("hospitals_reporting"),
+        rnd(F.avg("minutes"), 2).alias("avg_minutes"),
+        rnd(F.stddev_samp("minutes"), 2).alias("stddev_minutes"),
+        rnd(F.min("minutes"), 2).alias("min_minutes"),
+        rnd(F.max("minutes"), 2).alias("max_minutes"),
+    ).orderBy("measure_id", "hospital_type_group")
+
+
 def county_ed_index(spark: SparkSession, root) -> DataFrame:
     """Mean hospital ED index per state and county, with the best hospital of each."""
     hospitals = ed_hospital_index_unsorted(spark, root)
@@ -480,6 +514,21 @@ SELECT state, count(*)::BIGINT AS hospitals, {q.rnd('avg(ed_performance_index)',
     min(ed_performance_index) AS min_ed_performance_index, max(ed_performance_index) AS max_ed_performance_index
 FROM ed_index GROUP BY state""")
 
+ED_MINUTES_BY_TYPE_SQL = with_ed(f"""
+, mr AS (
+    SELECT * FROM ed_base
+    WHERE score_num IS NOT NULL AND end_date = (SELECT max(end_date) FROM ed_base)
+    AND measure_id IN (SELECT measure_id FROM measure_catalog WHERE unit = '{MINUTES_UNIT}')
+), mh AS (
+    SELECT d.hospital_type_group, mr.measure_id, mr.facility_id, max(mr.measure_name) AS measure_name,
+        avg(mr.score_num) AS minutes
+    FROM mr JOIN dim_hospital d USING (facility_id) GROUP BY 1, 2, 3
+)
+SELECT hospital_type_group, measure_id, max(measure_name) AS measure_name, count(*)::BIGINT AS hospitals_reporting,
+    {q.rnd('avg(minutes)', 2)} AS avg_minutes, {q.rnd('stddev_samp(minutes)', 2)} AS stddev_minutes,
+    {q.rnd('min(minutes)', 2)} AS min_minutes, {q.rnd('max(minutes)', 2)} AS max_minutes
+FROM mh GROUP BY 1, 2""")
+
 COUNTY_ED_INDEX_SQL = with_ed(f"""
 SELECT state, county_parish, count(*)::BIGINT AS hospitals,
     {q.rnd('avg(ed_performance_index)', 4)} AS avg_ed_performance_index,

@@ -89,6 +89,15 @@ def test_national_kpi_and_extremes(spark, root):
     )
 
 
+def test_rating_spread_by_state(spark, root):
+    # UT rates 5 and 2: mean 3.5, sample deviation sqrt(4.5) = 2.12.
+    assert rows(ratings.rating_spread_by_state(spark, root)) == [
+        ("UT", 2, 3.5, 2.12, 2, 5),
+        (None, 1, 4.0, None, 4, 4),
+        ("TX", 1, 3.0, None, 3, 3),
+    ]
+
+
 # ---------------------------------------------------------------- surveys
 
 
@@ -165,6 +174,30 @@ def test_ed_index_spread_by_state(spark, root):
     ]
 
 
+def test_ed_minutes_by_type(spark):
+    catalog = [
+        {"measure_id": m, "condition": "Emergency Department", "measure_name": f"Measure {m}", "unit": u,
+         "lower_is_better": True}
+        for m, u in (("M1", "minutes"), ("M2", "minutes"), ("M3", "percent"))
+    ]
+    extra = [
+        care("A", "M1", "100"),  # exact duplicate: counted once
+        care("B", "M1", "220", sample="12"),  # second score at the latest date: B's M1 is 210
+        care("C", "M1", "999", end="2023-12-31"),  # older period: left out
+    ]
+    ed = [dict(r) for r in ED] + extra
+    folder = write_extracts(
+        {"facility_info": FACILITIES, "survey_results": SURVEYS, "care_measures": ed, "measure_catalog": catalog}
+    )
+    # Acute Care M1 holds A 100, B 210 and D 300; X is not in the dimension.
+    assert rows(timeliness.ed_minutes_by_type(spark, folder)) == [
+        ("Acute Care", "M1", "Measure M1", 3, 203.33, 100.17, 100.0, 300.0),
+        ("Critical Access", "M1", "Measure M1", 1, 200.0, None, 200.0, 200.0),
+        ("Acute Care", "M2", "Measure M2", 1, 30.0, None, 30.0, 30.0),
+        ("Critical Access", "M2", "Measure M2", 1, 10.0, None, 10.0, 10.0),
+    ]
+
+
 def test_latest_detail_and_within_state(spark, root):
     assert timeliness.latest_measure_detail(spark, root).count() == 7
     ranks = dict(
