@@ -267,6 +267,25 @@ def build_hospital_dimension(spark: SparkSession, root, target: str | None = Non
     return write_table(wh.dim, _target(spark, root, target, "dim_hospital"))
 
 
+def category_groups(spark: SparkSession, root) -> DataFrame:
+    """The type and ownership group of each facility, beside the cleaned labels they come from.
+
+    Groups follow ordered, case-insensitive substring rules (first match
+    wins, else ``Other``). Listing each facility's labels next to its groups
+    lets a reader audit the rules; the dimension keeps only the groups. One
+    row per facility of the dimension, a plain projection with no shuffle
+    beyond the facility de-duplication the dimension already needs.
+    """
+    wh = warehouse(spark, root)
+    return wh.facility_agreed.select(
+        "facility_id",
+        "hospital_type",
+        "hospital_ownership",
+        hospital_type_group(F.col("hospital_type")).alias("hospital_type_group"),
+        ownership_group(F.col("hospital_ownership")).alias("ownership_group"),
+    )
+
+
 def build_overall_rating_fact(spark: SparkSession, root, target: str | None = None) -> DataFrame:
     """Type each facility's overall star rating (1-5 or NULL) and write it."""
     wh = warehouse(spark, root)
@@ -538,6 +557,12 @@ BUILD_OVERALL_RATING_FACT_SQL = with_warehouse("SELECT * FROM fact_overall_ratin
 BUILD_PATIENT_RATING_FACT_SQL = with_warehouse("SELECT * FROM fact_patients_rating")
 BUILD_TIMELY_CARE_FACT_SQL = with_warehouse("SELECT * FROM fact_timely_care")
 
+CATEGORY_GROUPS_SQL = with_warehouse(f"""
+SELECT facility_id, hospital_type, hospital_ownership,
+    {type_group_sql('hospital_type')} AS hospital_type_group,
+    {ownership_group_sql('hospital_ownership')} AS ownership_group
+FROM facility_agreed""")
+
 PRIMARY_KEY_VIOLATIONS_SQL = with_warehouse(f"""
 SELECT 'facility' AS check_name, coalesce(facility_id, '') AS key_text,
     facility_id IS NULL AS has_null, count(*)::BIGINT AS rows

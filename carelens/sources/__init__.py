@@ -10,6 +10,9 @@ from carelens.sources.extracts import (
     read_csv_extract,
     read_extract,
     extract_path,
+    stage_general_info,
+    stage_patient_survey,
+    stage_timely_care,
     write_csv_extract,
 )
 
@@ -23,5 +26,8 @@ __all__ = [
     "extract_path",
     "read_csv_extract",
     "read_extract",
+    "stage_general_info",
+    "stage_patient_survey",
+    "stage_timely_care",
     "write_csv_extract",
 ]

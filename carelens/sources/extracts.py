@@ -107,17 +107,34 @@ def normalize_header(name: str) -> str:
     return re.sub(r"[^0-9a-z]+", "_", name.strip().lower()).strip("_")
 
 
-def read_csv_extract(spark: SparkSession, path: str, name: str) -> DataFrame:
+# A NUL character: no extract text holds one, so no field is read as NULL by value.
+NO_NULL_MARKER = "\u0000"
+
+# ISO-8601 with microseconds and offset; Spark's CSV default keeps only milliseconds.
+CSV_TIMESTAMP_FORMAT = "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX"
+
+
+def read_csv_extract(spark: SparkSession, path: str, name: str, multi_line: bool = True) -> DataFrame:
     """Stage a raw CSV extract: every column as text, selected by header name.
 
     A CSV schema binds by position, so the file is read with its own header,
     headers are normalized, and the known columns are selected by name.
     Quoted fields may contain commas, doubled quotes and line breaks.
+
+    An unquoted empty field is NULL and a quoted one (``""``) is the empty
+    string: Spark's default ``nullValue`` of ``""`` would turn both into NULL,
+    so the reader is given a marker that never occurs in text instead.
+
+    A multi-line reader cannot split a file, so each file is one task: land
+    large extracts as many files. With ``multi_line=False`` Spark splits
+    files by size, which is right only when no quoted field holds a line
+    break.
     """
     raw = (
         spark.read.option("header", True)
-        .option("multiLine", True)
+        .option("multiLine", multi_line)
         .option("escape", '"')
+        .option("nullValue", NO_NULL_MARKER)
         .option("ignoreLeadingWhiteSpace", False)
         .option("ignoreTrailingWhiteSpace", False)
         .option("inferSchema", False)
@@ -128,13 +145,32 @@ def read_csv_extract(spark: SparkSession, path: str, name: str) -> DataFrame:
 
 
 def write_csv_extract(df: DataFrame, path: str) -> None:
-    """Write an extract as CSV that ``read_csv_extract`` reads back unchanged."""
+    """Write an extract as CSV that ``read_csv_extract`` reads back unchanged.
+
+    Fields are quoted only where needed; an empty string is written as ``""``
+    and a NULL as an empty field, so the two stay apart.
+    """
     (
         df.write.mode("overwrite")
         .option("header", True)
         .option("escape", '"')
-        .option("quoteAll", True)
+        .option("timestampFormat", CSV_TIMESTAMP_FORMAT)
         .option("ignoreLeadingWhiteSpace", False)
         .option("ignoreTrailingWhiteSpace", False)
         .csv(path)
     )
+
+
+def stage_general_info(spark: SparkSession, path: str) -> DataFrame:
+    """Stage the facility general-information CSV: one text column per attribute."""
+    return read_csv_extract(spark, path, "facility_info")
+
+
+def stage_patient_survey(spark: SparkSession, path: str) -> DataFrame:
+    """Stage the patient-experience survey CSV, every column as text."""
+    return read_csv_extract(spark, path, "survey_results")
+
+
+def stage_timely_care(spark: SparkSession, path: str) -> DataFrame:
+    """Stage the timely and effective care CSV, every column as text."""
+    return read_csv_extract(spark, path, "care_measures")

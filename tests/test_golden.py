@@ -2,7 +2,7 @@
 
 import pytest
 
-from carelens.plans import care_quality, experience, ratings, timeliness
+from carelens.plans import care_quality, experience, ratings, timeliness, warehouse
 from tests.tables import care, facility, survey, write_extracts
 
 FACILITIES = [
@@ -98,6 +98,23 @@ def test_rating_spread_by_state(spark, root):
     ]
 
 
+def test_category_groups_first_rule_wins(spark):
+    facilities = [
+        facility("G1", "UT", "ACUTE CARE HOSPITALS", "Government - Federal", "Yes", "3"),
+        facility("G2", "UT", "Critical Access Hospitals", "Physician", "Yes", "3"),
+        facility("G3", "UT", "Childrens", "Proprietary", "No", "3"),
+        facility("G4", "UT", None, "Tribal", "No", "3"),
+    ]
+    folder = write_extracts({"facility_info": facilities})
+    # Federal government ownership meets the veterans/federal rule before the government one.
+    assert bag(warehouse.category_groups(spark, folder)) == [
+        ("G1", "ACUTE CARE HOSPITALS", "Government - Federal", "Acute Care", "Veterans/Federal"),
+        ("G2", "Critical Access Hospitals", "Physician", "Critical Access", "Physician-Owned"),
+        ("G3", "Childrens", "Proprietary", "Other", "For-Profit"),
+        ("G4", None, "Tribal", "Other", "Other"),
+    ]
+
+
 # ---------------------------------------------------------------- surveys
 
 
