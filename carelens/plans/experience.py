@@ -159,6 +159,29 @@ def aspect_variation(spark: SparkSession, root, min_n: int = 2) -> DataFrame:
     return stats.orderBy(F.col("rating_stddev").desc_nulls_last(), "hcahps_measure_id", "aspect")
 
 
+def aspect_star_distribution(spark: SparkSession, root) -> DataFrame:
+    """Rated rows at each star level per aspect, at each aspect's own latest rated period.
+
+    The counterpart of ``rating_distribution`` for the survey: it shows
+    whether an aspect's mean comes from many middling ratings or from a split
+    between high and low ones. ``share`` is the star's part of the aspect's
+    rows. The counts combine map-side before their shuffle, and the share's
+    window runs over the aggregated table, at most five rows per aspect.
+    """
+    latest = latest_per_group(_rated_survey(spark, root), ["hcahps_measure_id"], "end_date")
+    aspect = F.replace(F.col("hcahps_question"), F.lit(ASPECT_SUFFIX), F.lit(""))
+    counts = latest.groupBy(
+        "hcahps_measure_id",
+        aspect.alias("aspect"),
+        F.col("end_date").alias("end_dt"),
+        F.col("patient_survey_star_rating").alias("star"),
+    ).agg(F.count(F.lit(1)).alias("n_rows"))
+    per_aspect = Window.partitionBy("hcahps_measure_id", "aspect", "end_dt")
+    return counts.withColumn("share", rnd(F.col("n_rows") / F.sum("n_rows").over(per_aspect), 4)).orderBy(
+        "hcahps_measure_id", "aspect", "star"
+    )
+
+
 def aspect_trend(spark: SparkSession, root) -> DataFrame:
     """Mean star rating per aspect and period and its change from the previous period.
 
@@ -312,6 +335,18 @@ SELECT r.hcahps_measure_id, replace(r.hcahps_question, '{ASPECT_SUFFIX}', '') AS
 FROM rated_survey r JOIN latest l ON l.hcahps_measure_id = r.hcahps_measure_id AND l.end_date = r.end_date
 GROUP BY 1, 2, 3 HAVING count(*) >= 2""")
 
+ASPECT_STAR_DISTRIBUTION_SQL = with_warehouse(f"""WITH {PATIENT_DETAIL_CTE_SQL},
+latest AS (SELECT hcahps_measure_id, max(end_date) AS end_date FROM rated_survey
+    WHERE hcahps_measure_id IS NOT NULL GROUP BY hcahps_measure_id),
+c AS (
+    SELECT r.hcahps_measure_id, replace(r.hcahps_question, '{ASPECT_SUFFIX}', '') AS aspect, r.end_date AS end_dt,
+        r.patient_survey_star_rating AS star, count(*)::BIGINT AS n_rows
+    FROM rated_survey r JOIN latest l ON l.hcahps_measure_id = r.hcahps_measure_id AND l.end_date = r.end_date
+    GROUP BY 1, 2, 3, 4
+)
+SELECT *, {q.rnd('n_rows / sum(n_rows) OVER (PARTITION BY hcahps_measure_id, aspect, end_dt)', 4)} AS share
+FROM c""")
+
 ASPECT_TREND_SQL = with_warehouse(f"""WITH {PATIENT_DETAIL_CTE_SQL},
 p AS (SELECT hcahps_measure_id, end_date, count(*)::BIGINT AS n_rows,
         avg(CAST(patient_survey_star_rating AS DOUBLE)) AS avg_rating

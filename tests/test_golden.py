@@ -1,5 +1,7 @@
 """Hand-computed cases: five facilities, a few survey rows and eight ED scores."""
 
+import datetime as dt
+
 import pytest
 
 from carelens.plans import care_quality, experience, ratings, timeliness, warehouse
@@ -139,6 +141,19 @@ def test_aspect_variation_uses_each_aspects_latest_rated_period(spark, root):
     ]
 
 
+def test_aspect_star_distribution(spark, root):
+    # Nurses at 2024-12-31: stars 2, 4 and 5 (D's suppressed rating is left out).
+    # Quiet at 2024-09-30: stars 3 and 4; A's older 1 is another period.
+    nurses, quiet = dt.date(2024, 12, 31), dt.date(2024, 9, 30)
+    assert rows(experience.aspect_star_distribution(spark, root)) == [
+        ("H1", "Nurses", nurses, 2, 1, 0.3333),
+        ("H1", "Nurses", nurses, 4, 1, 0.3333),
+        ("H1", "Nurses", nurses, 5, 1, 0.3333),
+        ("H2", "Quiet", quiet, 3, 1, 0.5),
+        ("H2", "Quiet", quiet, 4, 1, 0.5),
+    ]
+
+
 def test_rating_correlation(spark, root):
     assert rows(experience.rating_correlation(spark, root)) == [(3, -0.7857)]
 
