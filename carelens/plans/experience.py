@@ -13,7 +13,7 @@ from carelens.functions import rnd
 from carelens.operators import latest_per_group, latest_snapshot, pearson
 from carelens.operators.stats import pearson_expr
 from carelens.plans import sqltext as q
-from carelens.plans.warehouse import warehouse, with_warehouse
+from carelens.plans.warehouse import type_survey_rows, warehouse, with_warehouse
 
 # The survey volume repeats on each star-rating row of a facility and period;
 # the sum over all rows is divided by the number of star-rating measures.
@@ -196,17 +196,31 @@ def aspect_trend(spark: SparkSession, root) -> DataFrame:
     return per_period.withColumn("change", F.col("avg_rating") - F.lag("avg_rating").over(w))
 
 
+def _survey_measure_ids(spark: SparkSession, root) -> DataFrame:
+    """Distinct non-NULL measure ids of the star-rating survey rows."""
+    wh = warehouse(spark, root)
+    if wh.root is None:
+        source = wh.survey
+    else:
+        source = type_survey_rows(wh.raw("survey_results"))
+    return source.select("hcahps_measure_id").where(F.col("hcahps_measure_id").isNotNull()).distinct()
+
+
 def survey_aspect_correlations(spark: SparkSession, root) -> DataFrame:
     """Correlation of every pair of aspects across hospitals at the latest period.
 
     Ratings are pivoted to one row per facility with a column per measure, and
     a single aggregation computes every pair's count, covariance and
     deviations over the facilities rated on both, so no pair rows are ever
-    materialized. The measure list is the small set of survey measures
-    present at the latest period.
+    materialized. The pivot columns are the survey's star-rating measure ids,
+    a list bounded by the number of survey measures, read from the raw
+    extract with the fact's own cleaning: that needs no de-duplication and no
+    latest-date pass. A measure absent at the latest period only forms pairs
+    with no facility, and those rows are dropped, so the result is that of
+    the measures present at the latest period.
     """
     latest = latest_snapshot(_rated_survey(spark, root), "end_date")
-    measures = sorted(r[0] for r in latest.select("hcahps_measure_id").distinct().collect() if r[0] is not None)
+    measures = sorted(r[0] for r in _survey_measure_ids(spark, root).collect())
     schema = "measure_a string, measure_b string, n_facilities bigint, correlation double"
     if len(measures) < 2:
         return spark.createDataFrame([], schema)

@@ -154,6 +154,27 @@ def test_aspect_star_distribution(spark, root):
     ]
 
 
+def test_aspect_correlations_skip_measures_absent_at_latest(spark):
+    surveys = [
+        survey("A", "H1", "Nurses - star rating", "2", "100", "2024-12-31"),
+        survey("B", "H1", "Nurses - star rating", "4", "50", "2024-12-31"),
+        survey("C", "H1", "Nurses - star rating", "5", "50", "2024-12-31"),
+        survey("A", "H2", "Quiet - star rating", "1", "100", "2024-12-31"),
+        survey("B", "H2", "Quiet - star rating", "3", "50", "2024-12-31"),
+        survey("C", "H2", "Quiet - star rating", "3", "50", "2024-12-31"),
+        survey("A", "H3", "Clean - star rating", "4", "100", "2023-12-31"),
+        survey("B", "H3", "Clean - star rating", "5", "50", "2023-12-31"),
+    ]
+    folder = write_extracts({"facility_info": FACILITIES, "survey_results": surveys})
+    # H3 is rated only in an older period, so no pair with it appears.
+    # H1 (2, 4, 5) against H2 (1, 3, 3): covariance 1.6667, deviations 1.5275 and 1.1547.
+    assert rows(experience.survey_aspect_correlations(spark, folder), "measure_a", "measure_b", "n_facilities") == [
+        ("H1", "H2", 3)
+    ]
+    (corr,) = rows(experience.survey_aspect_correlations(spark, folder), "correlation")[0]
+    assert abs(corr - 0.9449) < 1e-4
+
+
 def test_rating_correlation(spark, root):
     assert rows(experience.rating_correlation(spark, root)) == [(3, -0.7857)]
 
