@@ -118,6 +118,38 @@ def rating_gap_outliers(spark: SparkSession, root) -> DataFrame:
     )
 
 
+def mismatch_by_state(spark: SparkSession, root) -> DataFrame:
+    """Per state, how many rated hospitals fall under each mismatch rule.
+
+    Counts every hospital of the mismatch view once (a hospital with no rated
+    survey row falls through to aligned, as in the view) and gives the share
+    that is not aligned, so a state map can show where patients and the
+    overall rating disagree most. The four labels are fixed, so one grouped
+    aggregation with conditional sums replaces a pivot and nothing is
+    collected; a NULL state is its own row.
+    """
+    flag = F.col("mismatch_flag")
+
+    def flagged(label: str):
+        return F.sum(F.when(flag == label, 1).otherwise(0)).cast("bigint")
+
+    return (
+        patient_rating_mismatch_detail(spark, root)
+        .groupBy("state")
+        .agg(
+            F.count(F.lit(1)).alias("hospitals"),
+            flagged(MISMATCH_HIGH_LOW).alias("high_overall_low_patient"),
+            flagged(MISMATCH_LOW_HIGH).alias("low_overall_high_patient"),
+            flagged(MISMATCH_GAP).alias("large_gap"),
+            flagged(MISMATCH_ALIGNED).alias("aligned"),
+        )
+        .withColumn(
+            "mismatch_share", rnd((F.col("hospitals") - F.col("aligned")) / F.col("hospitals"), 4)
+        )
+        .orderBy(F.col("mismatch_share").desc(), F.col("state").asc())
+    )
+
+
 def rating_correlation(spark: SparkSession, root) -> DataFrame:
     """Pearson correlation of overall rating and mean patient rating."""
     return pearson(patient_vs_overall_detail(spark, root), "overall_hospital_rating", "avg_patient_rating")
@@ -327,6 +359,16 @@ SELECT facility_id, overall_hospital_rating, avg_patient_rating, mismatch_flag,
     {q.rnd('avg_patient_rating - overall_hospital_rating', 2)} AS rating_gap
 FROM patient_mismatch WHERE mismatch_flag <> '{MISMATCH_ALIGNED}'""")
 
+MISMATCH_BY_STATE_SQL = with_warehouse(f"""WITH {PATIENT_DETAIL_CTE_SQL}
+SELECT state, count(*)::BIGINT AS hospitals,
+    sum(CASE WHEN mismatch_flag = '{MISMATCH_HIGH_LOW}' THEN 1 ELSE 0 END)::BIGINT AS high_overall_low_patient,
+    sum(CASE WHEN mismatch_flag = '{MISMATCH_LOW_HIGH}' THEN 1 ELSE 0 END)::BIGINT AS low_overall_high_patient,
+    sum(CASE WHEN mismatch_flag = '{MISMATCH_GAP}' THEN 1 ELSE 0 END)::BIGINT AS large_gap,
+    sum(CASE WHEN mismatch_flag = '{MISMATCH_ALIGNED}' THEN 1 ELSE 0 END)::BIGINT AS aligned,
+    {q.rnd("sum(CASE WHEN mismatch_flag <> '" + MISMATCH_ALIGNED + "' THEN 1 ELSE 0 END) / count(*)", 4)}
+        AS mismatch_share
+FROM patient_mismatch GROUP BY state""")
+
 RATING_CORRELATION_SQL = with_warehouse(f"""WITH {PATIENT_DETAIL_CTE_SQL}
 SELECT count(*)::BIGINT AS n_pairs,
     {q.rnd(q.corr('CAST(overall_hospital_rating AS DOUBLE)', 'avg_patient_rating'), 4)} AS correlation

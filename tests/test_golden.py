@@ -133,6 +133,16 @@ def test_mismatch_flags(spark, root):
     ]
 
 
+def test_mismatch_by_state_counts_each_rule(spark, root):
+    # UT holds one hospital under each disagreement rule, TX one large gap; the
+    # NULL-state hospital has no rated survey row and stays aligned.
+    assert rows(experience.mismatch_by_state(spark, root)) == [
+        ("TX", 1, 0, 0, 1, 0, 1.0),
+        ("UT", 2, 1, 1, 0, 0, 1.0),
+        (None, 1, 0, 0, 0, 1, 0.0),
+    ]
+
+
 def test_aspect_variation_uses_each_aspects_latest_rated_period(spark, root):
     got = rows(experience.aspect_variation(spark, root))
     assert [(m, a, str(d), n, avg, sd) for m, a, d, n, avg, sd in got] == [
