@@ -92,9 +92,11 @@ class Mix:
             .withColumn("all_slots", F.sum("slots").over(Window.partitionBy()))
             .where("slots > 0")
         )
-        # Numbers are made in runs, so that a large source is not unrolled by one task.
-        run = 1 << 15
-        runs = shares.withColumn("run", F.explode(F.expr(f"sequence(0L, (slots - 1) div {run})"))).repartition("source_no", "run")
+        # Numbers are made in runs, so that a large source is not unrolled by one
+        # task; a stated partition count keeps Spark from merging these few rows.
+        run, partitions = 1 << 15, int(targets.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+        runs = shares.withColumn("run", F.explode(F.expr(f"sequence(0L, (slots - 1) div {run})")))
+        runs = runs.repartition(partitions, "source_no", "run")
         numbers = runs.withColumn("number", F.explode(F.expr(f"sequence(run * {run}, least(slots, (run + 1) * {run}) - 1)")))
         place = permuted(F.col("first") + F.col("number"), F.col("all_slots"), F.lit(seed))
         return (
@@ -119,7 +121,8 @@ class Mix:
     def taken(self) -> DataFrame:
         """Words taken from each document, repeats counted: _row, taken."""
         uses = self.slots.groupBy("source_no", "block").agg(F.count("*").alias("uses"))
-        return self.spans.join(uses, ["source_no", "block"]).groupBy("_row").agg(F.sum(F.col("uses") * F.col("length")).alias("taken"))
+        # Spark can't foresee how many slots a few sources unroll to, so it is told not to broadcast them.
+        return self.spans.join(uses.hint("merge"), ["source_no", "block"]).groupBy("_row").agg(F.sum(F.col("uses") * F.col("length")).alias("taken"))
 
 
 def mix_report(documents: DataFrame) -> DataFrame:
@@ -146,7 +149,7 @@ def mixed_documents(documents: DataFrame) -> DataFrame:
     kept = staged(documents.withColumn("_row", F.monotonically_increasing_id()), "documents")
     mix = Mix(kept)
     parts = (
-        mix.slots.join(mix.spans, ["source_no", "block"])
+        mix.spans.join(mix.slots.hint("merge"), ["source_no", "block"])
         .groupBy("_row", "pass")
         .agg(F.array_sort(F.collect_list(F.struct("start", "length"))).alias("_parts"), F.sum("length").alias("_words"))
         .join(mix.sized.select("_row", F.col("size").alias("_size")), "_row")
