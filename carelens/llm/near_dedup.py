@@ -4,8 +4,11 @@ A text is the set of its five-word shingles. One hash of every shingle fills
 128 bins with the smallest value that falls into each; an empty bin borrows
 from a bin that its own fixed sequence of guesses finds first (optimal
 densification). Four bins make a band, and texts that share a band meet in a
-bucket. Each bucket proposes a star of edges, from its smallest document to the
-others, so a bucket of n documents yields n - 1 candidates and never all pairs.
+bucket. Each bucket proposes two stars of edges, from the document with the
+smallest id and from the one with the fewest shingles to all others. The second
+links short texts that mainly have a passage in common: whatever is similar to
+one of them is more so to the shortest. A bucket of n documents yields fewer than
+2 n candidates and never all pairs.
 Candidates whose signatures could belong to similar texts are confirmed on
 their full shingle sets, and confirmed links are joined into components.
 
@@ -88,12 +91,15 @@ def sketches(documents: DataFrame) -> DataFrame:
 
 def candidate_edges(vertices: DataFrame) -> DataFrame:
     """Star edges (low, high) of every bucket whose two ends may be similar enough."""
-    members = vertices.select("doc_id", F.posexplode("bands").alias("band", "key"))
-    centres = members.groupBy(F.col("band").alias("_band"), F.col("key").alias("_key")).agg(F.min("doc_id").alias("low"), F.count("*").alias("_n"))
+    members = vertices.select("doc_id", "n_shingles", F.posexplode("bands").alias("band", "key"))
+    centres = members.groupBy(F.col("band").alias("_band"), F.col("key").alias("_key")).agg(
+        F.min("doc_id").alias("_first"), F.min(F.struct("n_shingles", "doc_id")).alias("_least"), F.count("*").alias("_n")
+    )
     edges = (
         members.join(centres.where("_n > 1"), (F.col("band") == F.col("_band")) & (F.col("key") == F.col("_key")))
-        .where("low < doc_id")
-        .select("low", F.col("doc_id").alias("high"))
+        .select("doc_id", F.explode(F.array("_first", "_least.doc_id")).alias("centre"))
+        .where("centre <> doc_id")
+        .select(F.least("centre", "doc_id").alias("low"), F.greatest("centre", "doc_id").alias("high"))
         .distinct()
     )
     for end in ("low", "high"):

@@ -34,7 +34,7 @@ def staged(rows: DataFrame, name: str) -> DataFrame:
 
 
 def running_totals(
-    rows: DataFrame, group: str, order: list[str], value: str, into: str, rows_per_bucket: int = 20_000
+    rows: DataFrame, group: str, order: list[str], value: str, into: str, rows_per_bucket: int = 5_000
 ) -> DataFrame:
     """Add ``into``: the sum of ``value`` over the rows before this one in its group.
 
