@@ -13,6 +13,8 @@ it by their number among those of their length.
 from __future__ import annotations
 
 import os
+import re
+from array import array
 from bisect import bisect_left, bisect_right, insort
 from collections.abc import Iterator
 from functools import lru_cache
@@ -22,27 +24,52 @@ import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from carelens.llm.shared import read_table, running_totals, staged, words
+from carelens.llm.shared import read_table, running_totals, staged
 
 SEQUENCE_TOKENS = 2048
 # Token that ends every document.
 END_ID = 0
 
 
+# Where a plain letter meets one of these marks, the tokenizer always splits.
+SPLIT = re.compile(rb"(?<=[a-z])(?=[.,!?;:$#%&*])")
+# Byte-level vocabularies write a byte as the character of that number where it is
+# visible, and number the others from 256 on.
+_VISIBLE = {*range(33, 127), *range(161, 173), *range(174, 256)}
+BYTE_CHARACTERS = {byte: 256 + i for i, byte in enumerate(b for b in range(256) if b not in _VISIBLE)}
+
+
+def tokenizer_words(text: str | None) -> list[bytes]:
+    """Stretches of a text that can be tokenized one by one.
+
+    The tokenizer lowers letters and drops white space itself; doing so first
+    leaves fewer different stretches. Its special tokens are matched before
+    that, so texts that may hold one keep their case.
+    """
+    raw = text.encode("utf-8", "replace") if text else b""
+    return SPLIT.sub(b" ", raw if b"<|" in raw else raw.lower()).split()
+
+
 class WordIds(dict):
-    """Token ids of words as little-endian 32-bit integers, remembered up to ``limit`` words."""
+    """Token ids of words as 32-bit integers, remembered up to ``limit`` words."""
 
-    def __init__(self, file: str, limit: int = 600_000):
+    def __init__(self, file: str, limit: int = 800_000):
         from tokenizers import Tokenizer
 
         super().__init__()
         self.tokenizer, self.limit = Tokenizer.from_file(file), limit
+        self.model = self.tokenizer.model
 
     def __missing__(self, word: bytes) -> bytes:
         if len(self) >= self.limit:
             self.clear()
-        ids = self.tokenizer.encode(word.decode("utf-8", "replace"), add_special_tokens=False).ids
-        packed = self[word] = np.array(ids, "<u4").tobytes()
+        text = word.decode()
+        if text.isalpha() and text.islower() and max(text) < "\u0250" and len(text) < 100:
+            # One lower-case Latin word passes the tokenizer's first steps unchanged.
+            ids = [token.id for token in self.model.tokenize(word.decode("latin-1").translate(BYTE_CHARACTERS))]
+        else:
+            ids = self.tokenizer.encode(text, add_special_tokens=False).ids
+        packed = self[word] = array("I", ids).tobytes()
         return packed
 
 
@@ -55,8 +82,8 @@ def word_ids(file: str) -> WordIds:
 def tokenized(documents: DataFrame, tokenizer_file: str, capacity: int = SEQUENCE_TOKENS) -> DataFrame:
     """Pieces of at most ``capacity`` tokens: doc_id, piece, start, length, ids.
 
-    The tokenizer drops white space and never joins across it, so a text's ids
-    are those of its words in turn and each word is tokenized once per worker.
+    The tokenizer never joins across white space, so a text's ids are those of
+    its words in turn and each word is tokenized once per worker.
     """
 
     def pieces(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -65,7 +92,7 @@ def tokenized(documents: DataFrame, tokenizer_file: str, capacity: int = SEQUENC
         for batch in batches:
             rows = []
             for doc_id, text in zip(batch["doc_id"], batch["text"], strict=True):
-                packed = b"".join(map(ids.__getitem__, words(text))) + end
+                packed = b"".join(map(ids.__getitem__, tokenizer_words(text))) + end
                 rows += [(doc_id, i // step, i // 4, packed[i : i + step]) for i in range(0, len(packed), step)]
             frame = pd.DataFrame(rows, columns=["doc_id", "piece", "start", "ids"])
             frame["doc_id"] = frame["doc_id"].astype("Int64")
