@@ -34,6 +34,9 @@ PERCENT = 75
 # than this with a chance below one in a million.
 LEAST_AGREEMENT = 0.55
 
+# Most document ids that are broadcast; 8 MB.
+MOST_BROADCAST_IDS = 1_000_000
+
 _BIN_STARTS = np.arange(BINS, dtype=np.uint64) << np.uint64(57)
 _GUESSES = (scrambled(np.arange(BINS * 4096, dtype=np.uint64)) % np.uint64(BINS)).astype(np.int64).reshape(BINS, 4096)
 
@@ -117,7 +120,10 @@ def candidate_edges(vertices: DataFrame) -> DataFrame:
 
 def confirmed(edges: DataFrame, documents: DataFrame) -> DataFrame:
     """The edges whose full shingle sets overlap in at least ``PERCENT`` % of their union."""
-    ends = edges.select(F.explode(F.array("low", "high")).alias("_end")).distinct()
+    ends = staged(edges.select(F.explode(F.array("low", "high")).alias("_end")).distinct(), "ends")
+    if ends.count() <= MOST_BROADCAST_IDS:
+        # Spares moving all texts to find the few that are compared.
+        ends = F.broadcast(ends)
 
     def sets(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         coder = WordCodes()
