@@ -217,10 +217,13 @@ def measure_score_trend(spark: SparkSession, root) -> DataFrame:
 
 
 def measure_score_outliers(spark: SparkSession, root, threshold: float = 3.0) -> DataFrame:
-    """Collapsed latest scores at least ``threshold`` standard deviations from their measure mean."""
+    """Collapsed latest scores at least ``threshold`` standard deviations from their measure mean.
+
+    A measure whose newest period is wholly suppressed has no latest scores.
+    """
     wh = warehouse(spark, root)
-    collapsed = collapse_duplicate_care_rows(spark, wh).where(F.col("score_num").isNotNull())
-    latest = latest_per_group(collapsed, ["measure_id"], "end_date")
+    collapsed = collapse_duplicate_care_rows(spark, wh)
+    latest = latest_per_group(collapsed, ["measure_id"], "end_date").where(F.col("score_num").isNotNull())
     stats = latest.groupBy("measure_id").agg(F.avg("score_num").alias("mu"), F.stddev_samp("score_num").alias("sd"))
     z = F.when(F.col("sd") > 0, (F.col("score_num") - F.col("mu")) / F.col("sd"))
     scored = latest.join(stats, "measure_id").withColumn("z_score", z).where(F.abs("z_score") >= threshold)
@@ -378,10 +381,9 @@ SELECT facility_id, measure_id, end_date, score_num,
 FROM s""")
 
 MEASURE_SCORE_OUTLIERS_SQL = with_warehouse("""
-WITH c AS (SELECT facility_id, measure_id, score_num, sample_num, end_date FROM fact_timely_care
-    WHERE score_num IS NOT NULL GROUP BY ALL),
+WITH c AS (SELECT facility_id, measure_id, score_num, sample_num, end_date FROM fact_timely_care GROUP BY ALL),
 l AS (SELECT measure_id, max(end_date) AS d FROM c WHERE end_date IS NOT NULL AND measure_id IS NOT NULL GROUP BY 1),
-r AS (SELECT c.* FROM c JOIN l ON l.measure_id = c.measure_id AND l.d = c.end_date),
+r AS (SELECT c.* FROM c JOIN l ON l.measure_id = c.measure_id AND l.d = c.end_date WHERE c.score_num IS NOT NULL),
 s AS (SELECT measure_id, avg(score_num) AS mu, stddev_samp(score_num) AS sd FROM r GROUP BY 1),
 z AS (SELECT r.*, CASE WHEN s.sd > 0 THEN (r.score_num - s.mu) / s.sd END AS z_score FROM r JOIN s USING (measure_id))
 SELECT z.facility_id, d.state, z.measure_id, z.end_date, z.score_num, z.z_score

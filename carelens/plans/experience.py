@@ -247,11 +247,11 @@ def survey_aspect_correlations(spark: SparkSession, root) -> DataFrame:
     materialized. The pivot columns are the survey's star-rating measure ids,
     a list bounded by the number of survey measures, read from the raw
     extract with the fact's own cleaning: that needs no de-duplication and no
-    latest-date pass. A measure absent at the latest period only forms pairs
-    with no facility, and those rows are dropped, so the result is that of
-    the measures present at the latest period.
+    latest-date pass. Measures without a rating at the latest period of the
+    fact form no pair; a pair that no facility is rated on has a NULL
+    correlation.
     """
-    latest = latest_snapshot(_rated_survey(spark, root), "end_date")
+    latest = latest_snapshot(warehouse(spark, root).survey, "end_date").where(F.col("patient_survey_star_rating").isNotNull())
     measures = sorted(r[0] for r in _survey_measure_ids(spark, root).collect())
     schema = "measure_a string, measure_b string, n_facilities bigint, correlation double"
     if len(measures) < 2:
@@ -261,7 +261,7 @@ def survey_aspect_correlations(spark: SparkSession, root) -> DataFrame:
         .pivot("hcahps_measure_id", measures)
         .agg(F.avg(F.col("patient_survey_star_rating").cast("double")))
     )
-    aggs, pairs = [], []
+    aggs, pairs = [F.count(F.col(f"`{m}`")).alias(f"rated_{m}") for m in measures], []
     for i, a in enumerate(measures):
         for b in measures[i + 1 :]:
             both = F.col(f"`{a}`").isNotNull() & F.col(f"`{b}`").isNotNull()
@@ -274,11 +274,12 @@ def survey_aspect_correlations(spark: SparkSession, root) -> DataFrame:
     rows = F.array(
         *[
             F.struct(F.lit(a).alias("measure_a"), F.lit(b).alias("measure_b"),
-                     F.col(n).alias("n_facilities"), F.col(c).alias("correlation"))
+                     F.col(n).alias("n_facilities"), F.col(c).alias("correlation"),
+                     ((F.col(f"`rated_{a}`") > 0) & (F.col(f"`rated_{b}`") > 0)).alias("present"))
             for a, b, n, c in pairs
         ]
     )
-    return stats.select(F.inline(rows)).where(F.col("n_facilities") > 0)
+    return stats.select(F.inline(rows)).where("present").drop("present")
 
 
 def survey_response_by_state(spark: SparkSession, root) -> DataFrame:
@@ -410,13 +411,15 @@ p AS (SELECT hcahps_measure_id, end_date, count(*)::BIGINT AS n_rows,
 SELECT *, avg_rating - lag(avg_rating) OVER (PARTITION BY hcahps_measure_id ORDER BY end_date) AS change FROM p""")
 
 SURVEY_ASPECT_CORRELATIONS_SQL = with_warehouse(f"""WITH {PATIENT_DETAIL_CTE_SQL},
-l AS (SELECT * FROM rated_survey WHERE end_date = (SELECT max(end_date) FROM rated_survey)),
+l AS (SELECT * FROM rated_survey WHERE end_date = (SELECT max(end_date) FROM fact_patients_rating)),
 f AS (SELECT facility_id, hcahps_measure_id, avg(CAST(patient_survey_star_rating AS DOUBLE)) AS r
-    FROM l GROUP BY 1, 2)
-SELECT a.hcahps_measure_id AS measure_a, b.hcahps_measure_id AS measure_b, count(*)::BIGINT AS n_facilities,
-    {q.corr('a.r', 'b.r')} AS correlation
-FROM f a JOIN f b ON a.facility_id = b.facility_id AND a.hcahps_measure_id < b.hcahps_measure_id
-GROUP BY 1, 2""")
+    FROM l GROUP BY 1, 2),
+m AS (SELECT DISTINCT hcahps_measure_id AS id FROM f),
+c AS (SELECT a.hcahps_measure_id AS measure_a, b.hcahps_measure_id AS measure_b, count(*)::BIGINT AS n,
+        {q.corr('a.r', 'b.r')} AS correlation
+    FROM f a JOIN f b ON a.facility_id = b.facility_id AND a.hcahps_measure_id < b.hcahps_measure_id GROUP BY 1, 2)
+SELECT a.id AS measure_a, b.id AS measure_b, coalesce(c.n, 0) AS n_facilities, c.correlation
+FROM m a JOIN m b ON a.id < b.id LEFT JOIN c ON c.measure_a = a.id AND c.measure_b = b.id""")
 
 SURVEY_RESPONSE_BY_STATE_SQL = with_warehouse(f"""WITH {PATIENT_DETAIL_CTE_SQL},
 l AS (SELECT * FROM fact_patients_rating WHERE end_date = (SELECT max(end_date) FROM fact_patients_rating)),

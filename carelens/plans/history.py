@@ -31,7 +31,7 @@ from carelens.plans.warehouse import (
     write_table,
 )
 from carelens.sources import FACILITY_COLUMNS
-from carelens.sources.versioned import commit_version, next_version, read_current
+from carelens.sources.versioned import table_exists
 
 CHANGE_KINDS = ("update", "close", "open")
 CLOSE = "close"
@@ -92,17 +92,19 @@ def visible_dimension(state: DataFrame) -> DataFrame:
 def apply_facility_updates(spark: SparkSession, root, target: str | None = None) -> DataFrame:
     """Upsert facility changes into the published dimension, newest change winning.
 
-    The merge reads the published state (or the freshly built dimension the
-    first time), merges every change and commits a new version; a rerun with
-    the same changes commits identical content.
+    Every run merges all changes into the dimension as the extract gives it
+    now, so facilities new in the extract appear too, and replaces the
+    published ``dim_hospital``. Nothing is written when its content is right
+    already.
     """
     wh = warehouse(spark, root)
-    path = target or f"{publish_root(spark, root if isinstance(root, str) else None)}/dim_hospital_state"
-    current = read_current(spark, path, STATE_SCHEMA)
-    base = current if current is not None else initial_state(wh.dim)
-    merged = merge_state(base, changes_as_state(clean_changes(wh.raw("facility_updates"))))
-    committed = commit_version(merged, path, next_version(spark, path))
-    return visible_dimension(committed)
+    path = target or f"{publish_root(spark, root)}/dim_hospital"
+    merged = visible_dimension(merge_state(initial_state(wh.dim), changes_as_state(clean_changes(wh.raw("facility_updates")))))
+    if table_exists(spark, path):
+        published = spark.read.schema(merged.schema).parquet(path)
+        if published.exceptAll(merged).isEmpty() and merged.exceptAll(published).isEmpty():
+            return published
+    return write_table(merged, path)
 
 
 def facility_history(spark: SparkSession, root, target: str | None = None) -> DataFrame:
@@ -131,7 +133,7 @@ def facility_history(spark: SparkSession, root, target: str | None = None) -> Da
         "facility_id", "valid_from", F.lead("valid_from").over(w).alias("valid_to"), "is_closed",
         "facility_name", "state", "ownership_group", "overall_rating",
     )
-    path = target or f"{publish_root(spark, root if isinstance(root, str) else None)}/facility_history"
+    path = target or f"{publish_root(spark, root)}/facility_history"
     return write_table(history, path)
 
 

@@ -54,7 +54,7 @@ def hospital_scorecard_frame(spark: SparkSession, root) -> DataFrame:
 def hospital_scorecard(spark: SparkSession, root, target: str | None = None) -> DataFrame:
     """One row per dimension facility with the three themes, written as a table."""
     frame = hospital_scorecard_frame(spark, root)
-    path = target or f"{publish_root(spark, root if isinstance(root, str) else None)}/hospital_scorecard"
+    path = target or f"{publish_root(spark, root)}/hospital_scorecard"
     return write_table(frame, path)
 
 

@@ -37,7 +37,7 @@ from carelens.functions import (
 )
 from carelens.operators import consistent_rows
 from carelens.plans import sqltext as q
-from carelens.session import source_tag
+from carelens.session import scratch_root, source_tag
 from carelens.sources import FACILITY_COLUMNS, read_extract
 
 DIMENSION_COLUMNS = (
@@ -228,16 +228,18 @@ def warehouse(spark: SparkSession, root) -> Warehouse:
 # ---------------------------------------------------------------- publishing locations
 
 
-def publish_root(spark: SparkSession, root: str | None) -> str:
+def publish_root(spark: SparkSession, root) -> str:
     """Where jobs write published tables when the caller names no target.
 
-    ``carelens.warehouse.dir`` if set, else a folder under the session's
-    ``spark.sql.warehouse.dir``, kept apart per source folder.
+    ``carelens.warehouse.dir`` if set, else a folder under the shared
+    ``spark.checkpoint.dir``, kept apart per source folder. A ``Warehouse``
+    made of frames has no source folder, so its callers have to name a target.
     """
-    base = spark.conf.get("carelens.warehouse.dir", None)
-    if not base:
-        base = spark.conf.get("spark.sql.warehouse.dir").rstrip("/") + "/carelens"
-    return f"{base.rstrip('/')}/{source_tag(root or 'tables')}"
+    source = root.root if isinstance(root, Warehouse) else root
+    if not source:
+        raise ValueError("these tables come from no folder; name a target to write to")
+    base = spark.conf.get("carelens.warehouse.dir", None) or f"{scratch_root(spark)}/warehouse"
+    return f"{base.rstrip('/')}/{source_tag(source)}"
 
 
 def write_table(df: DataFrame, path: str, partition_by: tuple[str, ...] = ()) -> DataFrame:
@@ -254,7 +256,7 @@ def write_table(df: DataFrame, path: str, partition_by: tuple[str, ...] = ()) ->
 
 
 def _target(spark, root, target, name):
-    return target or f"{publish_root(spark, root if isinstance(root, str) else None)}/{name}"
+    return target or f"{publish_root(spark, root)}/{name}"
 
 
 def build_hospital_dimension(spark: SparkSession, root, target: str | None = None) -> DataFrame:
@@ -400,7 +402,7 @@ def publish_warehouse(spark: SparkSession, root, target: str | None = None) -> D
     from carelens.plans import reporting_views
 
     wh = warehouse(spark, root)
-    base = target or publish_root(spark, root if isinstance(root, str) else None)
+    base = target or publish_root(spark, root)
     checks = [
         _key_report(wh.dim, "dim_hospital", ("facility_id",)),
         _key_report(wh.overall, "fact_overall_rating", ("facility_id",)),

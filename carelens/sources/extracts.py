@@ -92,7 +92,7 @@ def _project(df: DataFrame, columns) -> DataFrame:
     for c in columns:
         source = by_lower.get(c.lower())
         dtype = TYPED_COLUMNS.get(c, T.StringType())
-        exprs.append((F.col(f"`{source}`") if source else F.lit(None)).cast(dtype).alias(c))
+        exprs.append((F.col(f"`{source}`") if source else F.lit(None)).try_cast(dtype).alias(c))
     return df.select(*exprs)
 
 

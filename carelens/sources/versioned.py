@@ -19,6 +19,12 @@ def _fs(spark: SparkSession, path: str):
     return p.getFileSystem(spark._jsc.hadoopConfiguration()), p
 
 
+def table_exists(spark: SparkSession, path: str) -> bool:
+    """Whether a finished Parquet write left its ``_SUCCESS`` marker in ``path``."""
+    fs, marker = _fs(spark, f"{path}/_SUCCESS")
+    return fs.exists(marker)
+
+
 def committed_versions(spark: SparkSession, path: str) -> list[int]:
     """Version numbers under ``path`` whose write committed, ascending."""
     fs, root = _fs(spark, path)
