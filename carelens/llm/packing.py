@@ -79,9 +79,11 @@ def word_ids(file: str) -> WordIds:
     return WordIds(file)
 
 
-def tokenized(documents: DataFrame, tokenizer_file: str, capacity: int = SEQUENCE_TOKENS) -> DataFrame:
+def tokenized(documents: DataFrame, tokenizer_file: str, capacity: int = SEQUENCE_TOKENS, id_type: str = "<u4") -> DataFrame:
     """Pieces of at most ``capacity`` tokens: doc_id, piece, start, length, ids.
 
+    ``ids`` are packed as numbers of the numpy type ``id_type``.
+
     The tokenizer never joins across white space, so a text's ids are those of
     its words in turn and each word is tokenized once per worker.
     """
@@ -93,13 +95,13 @@ def tokenized(documents: DataFrame, tokenizer_file: str, capacity: int = SEQUENC
             rows = []
             for doc_id, text in zip(batch["doc_id"], batch["text"], strict=True):
                 packed = b"".join(map(ids.__getitem__, tokenizer_words(text))) + end
-                rows += [(doc_id, i // step, i // 4, packed[i : i + step]) for i in range(0, len(packed), step)]
+                rows += [(doc_id, i // step, i // 4, np.frombuffer(packed[i : i + step], "<u4").astype(id_type).tobytes()) for i in range(0, len(packed), step)]
             frame = pd.DataFrame(rows, columns=["doc_id", "piece", "start", "ids"])
             frame["doc_id"] = frame["doc_id"].astype("Int64")
             yield frame
 
     cut = documents.select("doc_id", "text").mapInPandas(pieces, "doc_id long, piece int, start long, ids binary")
-    return cut.withColumn("length", (F.octet_length("ids") / 4).cast("long"))
+    return cut.withColumn("length", (F.octet_length("ids") / np.dtype(id_type).itemsize).cast("long"))
 
 
 class LengthPlan:
@@ -207,8 +209,12 @@ def pack_documents(documents: DataFrame, tokenizer_file: str, capacity: int = SE
 
 
 def training_sequences(documents: DataFrame, tokenizer_file: str, capacity: int = SEQUENCE_TOKENS) -> DataFrame:
-    """As ``pack_documents``, with the token ids (little-endian, 32 bits each) in place of their checksum."""
-    pieces = staged(tokenized(documents, tokenizer_file, capacity).withColumn("_row", F.monotonically_increasing_id()), "pieces")
+    """As ``pack_documents``, with the token ids in place of their checksum.
+
+    Ids take 16 bits each, little-endian, as long as the vocabulary fits them, else 32.
+    """
+    id_type = "<u2" if word_ids(tokenizer_file).tokenizer.get_vocab_size() <= 1 << 16 else "<u4"
+    pieces = staged(tokenized(documents, tokenizer_file, capacity, id_type).withColumn("_row", F.monotonically_increasing_id()), "pieces")
     places = pack(pieces.select("_row", "length"), capacity).drop("length").withColumnRenamed("_row", "_placed")
     return pieces.join(places, F.col("_row") == F.col("_placed")).select("doc_id", "piece", "start", "length", "ids", "sequence_id", "offset")
 
