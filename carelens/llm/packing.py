@@ -53,7 +53,7 @@ def tokenizer_words(text: str | None) -> list[bytes]:
 class WordIds(dict):
     """Token ids of words as 32-bit integers, remembered up to ``limit`` words."""
 
-    def __init__(self, file: str, limit: int = 800_000):
+    def __init__(self, file: str, limit: int = 400_000):
         from tokenizers import Tokenizer
 
         super().__init__()

@@ -70,7 +70,7 @@ def words(text: str | None) -> list[bytes]:
 class WordCodes(dict):
     """64-bit codes of words, remembered up to ``limit`` words."""
 
-    def __init__(self, limit: int = 500_000):
+    def __init__(self, limit: int = 200_000):
         super().__init__()
         self.limit = limit
 
