@@ -31,7 +31,7 @@ from carelens.plans.warehouse import (
     write_table,
 )
 from carelens.sources import FACILITY_COLUMNS
-from carelens.sources.versioned import table_exists
+from carelens.sources.versioned import committed_versions, table_exists
 
 CHANGE_KINDS = ("update", "close", "open")
 CLOSE = "close"
@@ -89,6 +89,13 @@ def visible_dimension(state: DataFrame) -> DataFrame:
     return state.where(~F.col("is_closed")).select(*DIMENSION_COLUMNS)
 
 
+def published_dimension(spark: SparkSession, root) -> str:
+    """Where the dimension of the newest release lies, or of the build job if nothing is published."""
+    base = publish_root(spark, root)
+    releases = committed_versions(spark, f"{base}/releases")
+    return f"{base}/releases/v={releases[-1]}/dim_hospital" if releases else f"{base}/dim_hospital"
+
+
 def apply_facility_updates(spark: SparkSession, root, target: str | None = None) -> DataFrame:
     """Upsert facility changes into the published dimension, newest change winning.
 
@@ -98,7 +105,7 @@ def apply_facility_updates(spark: SparkSession, root, target: str | None = None)
     already.
     """
     wh = warehouse(spark, root)
-    path = target or f"{publish_root(spark, root)}/dim_hospital"
+    path = target or published_dimension(spark, root)
     merged = visible_dimension(merge_state(initial_state(wh.dim), changes_as_state(clean_changes(wh.raw("facility_updates")))))
     if table_exists(spark, path):
         published = spark.read.schema(merged.schema).parquet(path)

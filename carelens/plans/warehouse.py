@@ -20,7 +20,6 @@ from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from carelens.functions import (
     clean_text,
@@ -38,7 +37,8 @@ from carelens.functions import (
 from carelens.operators import consistent_rows
 from carelens.plans import sqltext as q
 from carelens.session import scratch_root, source_tag
-from carelens.sources import FACILITY_COLUMNS, read_extract
+from carelens.sources import EXTRACT_COLUMNS, FACILITY_COLUMNS, extract_path, read_extract, select_extract
+from carelens.sources.versioned import path_exists
 
 DIMENSION_COLUMNS = (
     "facility_id",
@@ -148,16 +148,27 @@ class Warehouse:
     """Lazily built staged and modelled tables of one folder of extracts.
 
     Attributes are DataFrames; building one runs nothing. Callers may replace
-    any modelled table (for example with a published copy) before use.
+    any modelled table (for example with a published copy) before use, and may
+    give raw extracts as frames (for example staged CSV files) in ``extracts``.
     """
 
-    def __init__(self, spark: SparkSession, root: str | None = None, **tables: DataFrame):
+    def __init__(
+        self, spark: SparkSession, root: str | None = None, extracts: dict[str, DataFrame] | None = None, **tables: DataFrame
+    ):
         self.spark = spark
         self.root = root
+        self.extracts = extracts or {}
+        self.replaced = tables
         for name, df in tables.items():
             setattr(self, name, df)
 
+    def has(self, name: str) -> bool:
+        """Whether the raw extract ``name`` is at hand."""
+        return name in self.extracts or (self.root is not None and path_exists(self.spark, extract_path(self.root, name)))
+
     def raw(self, name: str) -> DataFrame:
+        if name in self.extracts:
+            return select_extract(self.extracts[name], EXTRACT_COLUMNS[name])
         if self.root is None:
             raise ValueError(f"no extract folder to read {name!r} from")
         return read_extract(self.spark, self.root, name)
@@ -243,11 +254,15 @@ def publish_root(spark: SparkSession, root) -> str:
 
 
 def write_table(df: DataFrame, path: str, partition_by: tuple[str, ...] = ()) -> DataFrame:
-    """Overwrite a Parquet table and return it read back with the same schema."""
-    writer = df.write.mode("overwrite")
+    """Overwrite a Parquet table and return it read back with the same schema.
+
+    Rows of a partitioned table are first brought together by partition, so
+    each has a few files of even size; large ones are split.
+    """
     if partition_by:
-        writer = writer.partitionBy(*partition_by)
-    writer.parquet(path)
+        df.hint("rebalance", *[F.col(c) for c in partition_by]).write.mode("overwrite").partitionBy(*partition_by).parquet(path)
+    else:
+        df.write.mode("overwrite").parquet(path)
     back = df.sparkSession.read.schema(df.schema).parquet(path)
     return back.select(*df.columns)
 
@@ -316,7 +331,7 @@ def build_timely_care_fact(spark: SparkSession, root, target: str | None = None)
 # ---------------------------------------------------------------- key checks
 
 
-def _key_report(df: DataFrame, check: str, keys: tuple[str, ...]) -> DataFrame:
+def key_report(df: DataFrame, check: str, keys: tuple[str, ...]) -> DataFrame:
     parts = [F.coalesce(F.col(k).cast("string"), F.lit("")) for k in keys]
     has_null = F.lit(False)
     for k in keys:
@@ -337,16 +352,16 @@ def primary_key_violations(spark: SparkSession, root) -> DataFrame:
     exact repeat shows up as a repeated key.
     """
     wh = warehouse(spark, root)
-    facility = _key_report(
+    facility = key_report(
         wh.raw("facility_info").select(clean_text("facility_id").alias("facility_id")),
         "facility",
         ("facility_id",),
     )
-    survey = _key_report(wh.survey_typed, "patient_rating", ("facility_id", "hcahps_measure_id", "end_date"))
+    survey = key_report(wh.survey_typed, "patient_rating", ("facility_id", "hcahps_measure_id", "end_date"))
     return facility.unionByName(survey)
 
 
-def _missing_ids(fact: DataFrame, dim: DataFrame, name: str) -> DataFrame:
+def missing_ids(fact: DataFrame, dim: DataFrame, name: str) -> DataFrame:
     ids = fact.select("facility_id").where(F.col("facility_id").isNotNull())
     missing = ids.join(dim.select("facility_id"), "facility_id", "left_anti")
     return missing.groupBy("facility_id").agg(F.count(F.lit(1)).alias("rows")).select(
@@ -357,8 +372,8 @@ def _missing_ids(fact: DataFrame, dim: DataFrame, name: str) -> DataFrame:
 def foreign_key_violations(spark: SparkSession, root) -> DataFrame:
     """Fact facility ids absent from the dimension, with their row counts."""
     wh = warehouse(spark, root)
-    return _missing_ids(wh.timely, wh.dim, "timely_care").unionByName(
-        _missing_ids(wh.survey_typed, wh.dim, "patient_rating")
+    return missing_ids(wh.timely, wh.dim, "timely_care").unionByName(
+        missing_ids(wh.survey_typed, wh.dim, "patient_rating")
     )
 
 
@@ -388,64 +403,6 @@ def quarantined_rows(spark: SparkSession, root) -> DataFrame:
     return facility.unionByName(null_key).unionByName(unknown)
 
 
-class KeyViolationError(RuntimeError):
-    """Raised when a table about to be published breaks a primary or foreign key."""
-
-
-def publish_warehouse(spark: SparkSession, root, target: str | None = None) -> DataFrame:
-    """Check keys, overwrite the four warehouse tables and register the six views.
-
-    Nothing is written when the dimension, the rating fact or the patient fact
-    breaks a primary or foreign key; the timely-care fact is exempt. A rerun
-    overwrites, so counts never double. Returns each table's row count.
-    """
-    from carelens.plans import reporting_views
-
-    wh = warehouse(spark, root)
-    base = target or publish_root(spark, root)
-    checks = [
-        _key_report(wh.dim, "dim_hospital", ("facility_id",)),
-        _key_report(wh.overall, "fact_overall_rating", ("facility_id",)),
-        _key_report(wh.survey, "fact_patients_rating", ("facility_id", "hcahps_measure_id", "end_date")),
-        _missing_ids(wh.overall, wh.dim, "fact_overall_rating").select(
-            F.col("fact_name").alias("check_name"), F.col("facility_id").alias("key_text"),
-            F.lit(False).alias("has_null"), "rows",
-        ),
-        _missing_ids(wh.survey, wh.dim, "fact_patients_rating").select(
-            F.col("fact_name").alias("check_name"), F.col("facility_id").alias("key_text"),
-            F.lit(False).alias("has_null"), "rows",
-        ),
-    ]
-    violations = checks[0]
-    for c in checks[1:]:
-        violations = violations.unionByName(c)
-    found = violations.limit(5).collect()
-    if found:
-        raise KeyViolationError(f"refusing to publish: key violations such as {[r.asDict() for r in found]}")
-
-    published = {
-        "dim_hospital": write_table(wh.dim, f"{base}/dim_hospital"),
-        "fact_overall_rating": write_table(wh.overall, f"{base}/fact_overall_rating"),
-        "fact_patients_rating": write_table(wh.survey, f"{base}/fact_patients_rating"),
-        "fact_timely_care": write_table(wh.timely, f"{base}/fact_timely_care", partition_by=("end_date",)),
-    }
-    for name, df in published.items():
-        df.createOrReplaceTempView(name)
-    reporting_views.register_views(
-        spark,
-        Warehouse(
-            spark,
-            dim=published["dim_hospital"],
-            overall=published["fact_overall_rating"],
-            survey=published["fact_patients_rating"],
-            timely=published["fact_timely_care"],
-        ),
-    )
-    counts = [(name, df.count()) for name, df in published.items()]
-    schema = T.StructType([T.StructField("table_name", T.StringType()), T.StructField("rows", T.LongType())])
-    return spark.createDataFrame(counts, schema)
-
-
 # ---------------------------------------------------------------- reference SQL (DuckDB)
 
 def type_group_sql(c: str) -> str:

@@ -10,6 +10,7 @@ from carelens.sources.extracts import (
     read_csv_extract,
     read_extract,
     extract_path,
+    select_extract,
     stage_general_info,
     stage_patient_survey,
     stage_timely_care,
@@ -26,6 +27,7 @@ __all__ = [
     "extract_path",
     "read_csv_extract",
     "read_extract",
+    "select_extract",
     "stage_general_info",
     "stage_patient_survey",
     "stage_timely_care",

@@ -86,7 +86,8 @@ def extract_schema(name: str) -> T.StructType:
     )
 
 
-def _project(df: DataFrame, columns) -> DataFrame:
+def select_extract(df: DataFrame, columns) -> DataFrame:
+    """The named columns, matched without regard to case; missing ones are NULL."""
     by_lower = {c.lower(): c for c in df.columns}
     exprs = []
     for c in columns:
@@ -99,7 +100,7 @@ def _project(df: DataFrame, columns) -> DataFrame:
 def read_extract(spark: SparkSession, root: str, name: str, columns=None) -> DataFrame:
     """Read one extract table from ``root/<name>.parquet``, columns by name."""
     cols = tuple(columns) if columns is not None else EXTRACT_COLUMNS[name]
-    return _project(spark.read.parquet(extract_path(root, name)), cols)
+    return select_extract(spark.read.parquet(extract_path(root, name)), cols)
 
 
 def normalize_header(name: str) -> str:
@@ -141,7 +142,7 @@ def read_csv_extract(spark: SparkSession, path: str, name: str, multi_line: bool
         .csv(path)
     )
     renamed = raw.toDF(*[normalize_header(c) for c in raw.columns])
-    return _project(renamed, EXTRACT_COLUMNS[name])
+    return select_extract(renamed, EXTRACT_COLUMNS[name])
 
 
 def write_csv_extract(df: DataFrame, path: str) -> None:

@@ -19,10 +19,14 @@ def _fs(spark: SparkSession, path: str):
     return p.getFileSystem(spark._jsc.hadoopConfiguration()), p
 
 
+def path_exists(spark: SparkSession, path: str) -> bool:
+    fs, p = _fs(spark, path)
+    return fs.exists(p)
+
+
 def table_exists(spark: SparkSession, path: str) -> bool:
     """Whether a finished Parquet write left its ``_SUCCESS`` marker in ``path``."""
-    fs, marker = _fs(spark, f"{path}/_SUCCESS")
-    return fs.exists(marker)
+    return path_exists(spark, f"{path}/_SUCCESS")
 
 
 def committed_versions(spark: SparkSession, path: str) -> list[int]:
@@ -72,3 +76,22 @@ def commit_version(df: DataFrame, path: str, version: int) -> DataFrame:
 def next_version(spark: SparkSession, path: str) -> int:
     versions = committed_versions(spark, path)
     return (versions[-1] + 1) if versions else 0
+
+
+def unused_version(spark: SparkSession, path: str) -> int:
+    """A version number above all under ``path``, those that never committed included."""
+    fs, root = _fs(spark, path)
+    names = [status.getPath().getName() for status in fs.listStatus(root)] if fs.exists(root) else []
+    return max((int(n[2:]) for n in names if n.startswith("v=") and n[2:].isdigit()), default=-1) + 1
+
+
+def mark_committed(spark: SparkSession, folder: str) -> None:
+    """Make a version that several writes filled visible, once all of them are done."""
+    fs, marker = _fs(spark, f"{folder}/_SUCCESS")
+    fs.create(marker).close()
+
+
+def delete_folder(spark: SparkSession, folder: str) -> None:
+    """Remove a folder that the calling run has just made."""
+    fs, p = _fs(spark, folder)
+    fs.delete(p, True)

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from carelens.session import scratch_root, source_tag
-from carelens.sources.extracts import EXTRACT_COLUMNS, _project, extract_schema
+from carelens.sources.extracts import EXTRACT_COLUMNS, extract_schema, select_extract
 
 
 def _is_dir(spark: SparkSession, path: str) -> bool | None:
@@ -34,10 +34,10 @@ def stream_extract(
     base = root.rstrip("/")
     for candidate in (f"{base}/{name}", f"{base}/{name}.parquet"):
         if _is_dir(spark, candidate):
-            return _project(reader.parquet(candidate), EXTRACT_COLUMNS[name])
+            return select_extract(reader.parquet(candidate), EXTRACT_COLUMNS[name])
     if _is_dir(spark, f"{base}/{name}.parquet") is False:
         stream = reader.option("pathGlobFilter", f"{name}.parquet").parquet(base)
-        return _project(stream, EXTRACT_COLUMNS[name])
+        return select_extract(stream, EXTRACT_COLUMNS[name])
     raise FileNotFoundError(f"no extract {name!r} under {root}")
 
 
