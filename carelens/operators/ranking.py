@@ -8,8 +8,9 @@ The default ``counts`` method ranks distinct values instead:
 
 1. count rows per (peers, value) - a partial aggregate, so the hot group is
    combined map-side before the shuffle;
-2. a running sum over that much smaller table gives the number of rows below
-   each value, and a total per peer group gives n;
+2. a running sum over that table gives the number of rows below each value. It
+   runs inside ranges of values, and each range adds the total of those below
+   it, so a peer group whose values all differ is spread over many tasks;
 3. the ranks join back on (peers, value). The ranks table is bounded by the
    number of distinct values, so AQE broadcasts it when it is small and uses
    a skew-aware sort-merge join when it is not.
@@ -22,9 +23,18 @@ from __future__ import annotations
 from collections.abc import Sequence
 from functools import reduce
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+# Ranges a value may fall in, for each factor of e between the smallest and the greatest.
+RANGES_PER_E = 50
+
+
+def value_range(value: str | Column) -> Column:
+    """A range number that never falls as the number ``value`` grows, finer near zero."""
+    v = F.col(value) if isinstance(value, str) else value
+    return (F.signum(v) * F.floor(F.log1p(F.abs(v.cast("double"))) * RANGES_PER_E)).cast("int")
+
 
 def peer_percentile(
     df: DataFrame,
@@ -54,14 +64,20 @@ def peer_percentile(
         raise ValueError(f"unknown method {method!r}")
 
     counts = df.groupBy(*peers, value).agg(F.count(F.lit(1)).alias("_cnt"))
-    running = Window.partitionBy(*peers).orderBy(F.col(value).asc()).rowsBetween(Window.unboundedPreceding, 0)
-    total = Window.partitionBy(*peers)
-    ranks = counts.select(
-        *peers,
-        value,
-        (F.sum("_cnt").over(running) - F.col("_cnt")).alias("_below"),
-        F.sum("_cnt").over(total).alias("_n"),
+    counts = counts.withColumn("_range", value_range(value))
+    before = (Window.unboundedPreceding, -1)
+    totals = counts.groupBy(*[F.col(c).alias(f"_t_{c}") for c in peers], F.col("_range").alias("_at")).agg(F.sum("_cnt").alias("_total"))
+    of_peers = Window.partitionBy(*[f"_t_{c}" for c in peers])
+    ranges = totals.select(
+        *[f"_t_{c}" for c in peers],
+        "_at",
+        F.coalesce(F.sum("_total").over(of_peers.orderBy("_at").rowsBetween(*before)), F.lit(0)).alias("_lower"),
+        F.sum("_total").over(of_peers).alias("_n"),
     )
+    same_range = reduce(lambda a, b: a & b, [F.col(c).eqNullSafe(F.col(f"_t_{c}")) for c in peers], F.col("_range") == F.col("_at"))
+    inside = F.sum("_cnt").over(Window.partitionBy(*peers, "_range").orderBy(F.col(value).asc()).rowsBetween(*before))
+    ranks = counts.withColumn("_inside", F.coalesce(inside, F.lit(0))).join(ranges, same_range)
+    ranks = ranks.select(*peers, value, (F.col("_lower") + F.col("_inside")).alias("_below"), "_n")
     pct = F.when(F.col("_n") > 1, F.col("_below") / (F.col("_n") - 1).cast("double")).otherwise(F.lit(0.0))
     ranks = ranks.select(
         *[F.col(c).alias(f"_r_{c}") for c in peers + [value]],

@@ -24,11 +24,12 @@ def group_stats(
     """Row count, mean and sample deviation per group, dropping groups under ``min_n``.
 
     The sample deviation of a single row is NULL. ``label`` keeps the greatest
-    label of the group.
+    label of the group; a group has few different labels, and gathering those
+    spares the sort of all rows that the maximum of a text needs.
     """
     aggs = [F.count(F.lit(1)).alias(count_name)]
     if label is not None:
-        aggs.append(F.max(label).alias(label))
+        aggs.append(F.array_max(F.collect_set(label)).alias(label))
     aggs += [
         rnd(F.avg(value), places).alias(mean_name),
         rnd(F.stddev_samp(value), places).alias(stddev_name),
