@@ -29,7 +29,7 @@ the shuffle carries one period instead of all of them.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from carelens.functions import rnd
@@ -379,6 +379,31 @@ def ed_index_history(spark: SparkSession, root) -> DataFrame:
     )
 
 
+def ed_state_consistency(spark: SparkSession, root) -> DataFrame:
+    """How each state's ED index compares over all periods, not only the latest.
+
+    A state's index is the mean of its hospitals' indexes in a period, its rank
+    1 plus the number of states above it then. Hospitals without a state count
+    in the national index alone. Windows hold one row per state and period.
+    """
+    index = F.col("ed_performance_index")
+    by_state = ed_index_history(spark, root).groupBy("end_date", "state").agg(
+        rnd(F.avg(index), 6).alias("idx"), F.sum(index).alias("total"), F.count(index).alias("hospitals")
+    )
+    period = Window.partitionBy("end_date")
+    national = rnd(F.sum("total").over(period) / F.sum("hospitals").over(period), 6)
+    states = by_state.withColumn("national", national).where(F.col("state").isNotNull())
+    ranked = states.withColumn("rank", F.rank().over(period.orderBy(F.col("idx").desc())).cast("bigint"))
+    return ranked.groupBy("state").agg(
+        F.count(F.lit(1)).alias("periods"),
+        F.count_if(F.col("idx") > F.col("national")).alias("periods_above_national"),
+        rnd(F.avg("idx"), 4).alias("mean_index"),
+        rnd(F.avg("rank"), 2).alias("mean_rank"),
+        F.min("rank").alias("best_rank"),
+        F.max("rank").alias("worst_rank"),
+    )
+
+
 def ed_index_year_change(spark: SparkSession, root) -> DataFrame:
     """Change in each hospital's ED index from the period a year before the latest one."""
     history = ed_index_history(spark, root)
@@ -615,3 +640,18 @@ h AS (SELECT facility_id, count(DISTINCT measure_id)::BIGINT AS ed_measures_incl
         {q.rnd('avg(p)', 4)} AS ed_performance_index FROM rk GROUP BY 1)
 SELECT h.facility_id, d.state, h.ed_measures_included, h.ed_performance_index
 FROM h JOIN dim_hospital d USING (facility_id)""")
+
+ED_STATE_CONSISTENCY_SQL = f"""
+WITH history AS ({ED_INDEX_HISTORY_SQL}),
+national AS (SELECT end_date, round(avg(ed_performance_index), 6) AS national FROM history GROUP BY end_date),
+states AS (
+    SELECT end_date, state, round(avg(ed_performance_index), 6) AS idx
+    FROM history WHERE state IS NOT NULL GROUP BY end_date, state
+),
+ranked AS (
+    SELECT a.*, 1 + (SELECT count(*) FROM states b WHERE b.end_date = a.end_date AND b.idx > a.idx) AS place FROM states a
+)
+SELECT state, count(*)::BIGINT AS periods, count(*) FILTER (idx > national)::BIGINT AS periods_above_national,
+    round(avg(idx), 4) AS mean_index, round(avg(place), 2) AS mean_rank,
+    min(place)::BIGINT AS best_rank, max(place)::BIGINT AS worst_rank
+FROM ranked JOIN national USING (end_date) GROUP BY state"""
