@@ -20,7 +20,8 @@ from carelens.operators import (
 )
 from carelens.plans import sqltext as q
 from carelens.plans.timeliness import ED_CONDITION
-from carelens.plans.warehouse import TIMELY_COLUMNS, warehouse, with_warehouse
+from carelens.plans.warehouse import TIMELY_COLUMNS, publish_root, warehouse, with_warehouse
+from carelens.sources.versioned import commit_version, read_current, unused_version
 
 COLLAPSE_KEY = ["facility_id", "measure_id", "score_num", "sample_num", "end_date"]
 LATE_AFTER_DAYS = 180
@@ -190,6 +191,34 @@ def care_snapshot_as_of(spark: SparkSession, root, as_of: str = DEFAULT_AS_OF) -
     return wh.timely_released.where(F.col("released_at") <= cutoff)
 
 
+RELEASE_KEY = ["facility_id", "measure_id", "end_date"]
+
+
+def merge_care_releases(spark: SparkSession, root, target: str | None = None) -> DataFrame:
+    """One current result per facility, measure and period; the latest release wins whole.
+
+    With a ``target``, the extract is merged into the table already there; the
+    order of merges doesn't matter and a release merged twice counts once.
+    Without one, the table beside the published ones is built anew. It keeps
+    the release times of each key, a handful.
+    """
+    rows = warehouse(spark, root).timely_released.where(F.col("end_date").isNotNull())
+    merged = rows.groupBy(*RELEASE_KEY).agg(
+        F.max(F.struct("released_at", "sample_num", "score_num")).alias("latest"), F.collect_set("released_at").alias("times")
+    )
+    path = target or f"{publish_root(spark, root)}/care_releases"
+    before = read_current(spark, path, merged.schema) if target else None
+    if before is not None:
+        merged = before.unionByName(merged).groupBy(*RELEASE_KEY).agg(
+            F.max("latest").alias("latest"), F.array_distinct(F.flatten(F.collect_list("times"))).alias("times")
+        )
+    current = commit_version(merged, path, unused_version(spark, path))
+    return current.select(
+        *RELEASE_KEY, "latest.score_num", "latest.sample_num", "latest.released_at",
+        F.size("times").cast("bigint").alias("releases"), F.array_min("times").alias("first_released_at"),
+    )
+
+
 def measure_score_trend(spark: SparkSession, root) -> DataFrame:
     """Each period's score per facility and measure and its change from the previous period.
 
@@ -417,3 +446,12 @@ SELECT facility_id, state, has_emergency_services,
          WHEN has_emergency_services AND any_ed = 0 THEN 'flag_yes_but_silent' END AS kind, ed_rows
 FROM j
 WHERE (NOT has_emergency_services AND ed_rows > 0) OR (has_emergency_services AND any_ed = 0)""")
+
+MERGE_CARE_RELEASES_SQL = with_warehouse("""
+SELECT facility_id, measure_id, end_date, score_num, sample_num, released_at,
+    (SELECT count(DISTINCT r.released_at) FROM timely_released r WHERE r.facility_id IS NOT DISTINCT FROM t.facility_id
+        AND r.measure_id = t.measure_id AND r.end_date = t.end_date)::BIGINT AS releases,
+    min(released_at) OVER (PARTITION BY facility_id, measure_id, end_date) AS first_released_at
+FROM timely_released t WHERE end_date IS NOT NULL
+QUALIFY row_number() OVER (PARTITION BY facility_id, measure_id, end_date
+    ORDER BY released_at DESC NULLS LAST, sample_num DESC NULLS LAST, score_num DESC NULLS LAST) = 1""")
