@@ -171,6 +171,15 @@ def test_near_duplicates_match_all_pairs(documents):
     assert {i: (r.n_shingles, r.component_id, r.kept) for i, r in found.items()} == {i: (len(sets[i]), group[i], group[i] == i) for i in sets}
 
 
+def test_similar_texts_behind_outsiders_with_smaller_ids_are_linked(documents):
+    # With these seeds, every bucket that the two similar texts share also holds an outsider.
+    passage = prose(16, 110)
+    outsiders = [f"{passage} {prose(i, 20)}" for i in range(1602, 1608)]
+    alike = [f"{passage} {prose(1620, 4)} {prose(i, 16)}" for i in (1621, 1622)]
+    found = rows(near_dedup.near_duplicates(documents(outsiders + alike)))
+    assert [found[i].component_id for i in range(8)] == [0, 1, 2, 3, 4, 5, 6, 6]
+
+
 def test_components_of_a_long_chain(spark):
     edges = spark.createDataFrame([(i, i + 1) for i in range(1, 40)] + [(50, 60)], "low long, high long")
     assert {r.component for r in near_dedup.components(edges).collect()} == {1, 50}
