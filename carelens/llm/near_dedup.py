@@ -4,13 +4,13 @@ A text is the set of its five-word shingles. One hash of every shingle fills
 128 bins with the smallest value that falls into each; an empty bin borrows
 from a bin that its own fixed sequence of guesses finds first (optimal
 densification). Four bins make a band, and texts that share a band meet in a
-bucket. Each bucket proposes three stars of edges to all its documents. The first
-starts at the smallest id. The second starts at the document with the fewest
-shingles and links short texts that mainly have a passage in common: whatever is
-similar to one of them is more so to the shortest. The third starts at a document
-drawn anew for every bucket, so two similar texts that meet in several buckets
-don't depend on one outsider that is the first and the shortest in all of them. A
-bucket of n documents yields fewer than 3 n candidates and never all pairs.
+bucket. Each bucket proposes two stars of edges, from the document with the
+smallest id and from the one with the fewest shingles to all others. The second
+links short texts that mainly have a passage in common: whatever is similar to
+one of them is more so to the shortest. Among equally short documents every bucket
+draws anew, so two similar texts that meet in several buckets don't depend on one
+outsider that is the first in all of them. A bucket of n documents yields fewer
+than 2 n candidates and never all pairs.
 Candidates whose signatures could belong to similar texts are confirmed on
 their full shingle sets, and confirmed links are joined into components.
 
@@ -99,13 +99,12 @@ def candidate_edges(vertices: DataFrame) -> DataFrame:
     members = vertices.select("doc_id", "n_shingles", F.posexplode("bands").alias("band", "key"))
     centres = members.groupBy(F.col("band").alias("_band"), F.col("key").alias("_key")).agg(
         F.min("doc_id").alias("_first"),
-        F.min(F.struct("n_shingles", "doc_id")).alias("_least"),
-        F.min_by("doc_id", F.xxhash64("doc_id", "band", "key")).alias("_drawn"),
+        F.min(F.struct("n_shingles", F.xxhash64("doc_id", "band", "key"), "doc_id")).alias("_least"),
         F.count("*").alias("_n"),
     )
     edges = (
         members.join(centres.where("_n > 1"), (F.col("band") == F.col("_band")) & (F.col("key") == F.col("_key")))
-        .select("doc_id", F.explode(F.array("_first", "_least.doc_id", "_drawn")).alias("centre"))
+        .select("doc_id", F.explode(F.array("_first", "_least.doc_id")).alias("centre"))
         .where("centre <> doc_id")
         .select(F.least("centre", "doc_id").alias("low"), F.greatest("centre", "doc_id").alias("high"))
         .distinct()
