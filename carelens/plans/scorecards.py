@@ -8,7 +8,7 @@ row per facility before the joins, so every join is one-to-one on
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from carelens.functions import parse_iso_date, rnd, strip_line_breaks, trim_spaces
@@ -17,6 +17,13 @@ from carelens.plans import sqltext as q
 from carelens.plans.timeliness import ED_CTES_SQL, hospital_rollup, ranked_ed_rows
 from carelens.plans.warehouse import publish_root, warehouse, with_warehouse, write_table
 
+OUTCOMES = ("overall_rating", "avg_patient_rating", "ed_performance_index")
+ATTRIBUTES = {
+    "state": ("state",),
+    "hospital_type_group": ("hospital_type_group",),
+    "ownership_group": ("ownership_group",),
+    "type_and_ownership": ("hospital_type_group", "ownership_group"),
+}
 VOLUME_BANDS = ("low", "medium", "high", "very high")
 
 
@@ -76,6 +83,64 @@ def overall_vs_ed_correlation(spark: SparkSession, root) -> DataFrame:
     return pearson(hospital_scorecard_frame(spark, root), "overall_rating", "ed_performance_index")
 
 
+def hospital_outcomes(spark: SparkSession, root) -> DataFrame:
+    """Scorecard rows as one row per hospital and outcome that it has."""
+    outcomes = F.array(*[F.struct(F.lit(c).alias("outcome"), F.col(c).cast("double").alias("value")) for c in OUTCOMES])
+    card = hospital_scorecard_frame(spark, root)
+    return card.select("state", "hospital_type_group", "ownership_group", F.inline(outcomes)).where("value IS NOT NULL")
+
+
+def explained_variation(spark: SparkSession, root) -> DataFrame:
+    """The share of each outcome's variation that lies between groups of hospitals.
+
+    Groups are states, hospital types, owners, or types and owners together.
+    ``adjusted_share`` allows for the number of groups, since many small groups
+    explain some variation by chance. Count, mean and variance per group give
+    both shares, so hospitals are aggregated once.
+    """
+    keys = F.array(*[F.struct(F.lit(a).alias("attribute"), F.array(*columns).alias("key")) for a, columns in ATTRIBUTES.items()])
+    groups = hospital_outcomes(spark, root).select("outcome", "value", F.inline(keys)).groupBy("outcome", "attribute", "key").agg(
+        F.count("value").alias("n"), F.avg("value").alias("mean"), F.var_pop("value").alias("variance"),
+        F.min("value").alias("low"), F.max("value").alias("high"),
+    )
+    all_groups = Window.partitionBy("outcome", "attribute")
+    overall = F.sum(F.col("n") * F.col("mean")).over(all_groups) / F.sum("n").over(all_groups)
+    sums = groups.withColumn("between", F.col("n") * F.pow(F.col("mean") - overall, 2)).groupBy("outcome", "attribute").agg(
+        F.sum("n").alias("hospitals"), F.count("key").alias("groups"), F.sum("between").alias("between"),
+        F.sum(F.col("n") * F.col("variance")).alias("within"), (F.min("low") < F.max("high")).alias("varies"),
+    )
+    share = F.when(F.col("varies"), F.col("between") / (F.col("between") + F.col("within")))
+    adjusted = 1 - F.try_divide((1 - share) * (F.col("hospitals") - 1), (F.col("hospitals") - F.col("groups")).cast("double"))
+    every = spark.createDataFrame([(o, a) for o in OUTCOMES for a in ATTRIBUTES], "outcome string, attribute string")
+    return every.join(sums, ["outcome", "attribute"], "left").select(
+        "outcome", "attribute",
+        F.coalesce("hospitals", F.lit(0)).cast("bigint").alias("hospitals"), F.coalesce("groups", F.lit(0)).cast("bigint").alias("groups"),
+        rnd(share, 4).alias("explained_share"), rnd(adjusted, 4).alias("adjusted_share"),
+    )
+
+
+def mix_adjusted_state_comparison(spark: SparkSession, root) -> DataFrame:
+    """Each state's mean outcome beside what its mix of hospital types and owners would give.
+
+    A hospital is expected to reach the national mean of its type and owner.
+    The difference is what the mix leaves unexplained. The national means come
+    from the per-state sums, so hospitals are aggregated once.
+    """
+    cells = hospital_outcomes(spark, root).groupBy("outcome", "state", "hospital_type_group", "ownership_group").agg(
+        F.count("value").alias("n"), F.sum("value").alias("total")
+    )
+    alike = Window.partitionBy("outcome", "hospital_type_group", "ownership_group")
+    expected = F.col("n") * F.sum("total").over(alike) / F.sum("n").over(alike)
+    states = cells.withColumn("expected_total", expected).groupBy("outcome", "state").agg(
+        F.sum("n").alias("hospitals"), (F.sum("total") / F.sum("n")).alias("actual"),
+        (F.sum("expected_total") / F.sum("n")).alias("expected"),
+    )
+    return states.select(
+        "outcome", "state", "hospitals", rnd(F.col("actual"), 4).alias("actual"), rnd(F.col("expected"), 4).alias("expected"),
+        rnd(F.col("actual") - F.col("expected"), 4).alias("difference"),
+    )
+
+
 def ed_volume_band_profile(spark: SparkSession, root) -> DataFrame:
     """ED performance by volume band: hospitals per band and their mean ED index.
 
@@ -138,6 +203,35 @@ SELECT count(*)::BIGINT AS n_pairs,
     {q.rnd(q.corr('CAST(overall_rating AS DOUBLE)', 'ed_performance_index'), 4)} AS correlation
 FROM card WHERE overall_rating IS NOT NULL AND ed_performance_index IS NOT NULL""")
 
+OUTCOME_CTE_SQL = SCORECARD_CTE_SQL + ",\nlong AS (" + " UNION ALL ".join(
+    f"SELECT '{c}' AS outcome, CAST({c} AS DOUBLE) AS value, state, hospital_type_group AS t, ownership_group AS o FROM card WHERE {c} IS NOT NULL"
+    for c in OUTCOMES) + ")"
+
+EXPLAINED_VARIATION_SQL = with_warehouse(f"""WITH {OUTCOME_CTE_SQL},
+keyed AS (
+    SELECT outcome, value, 'state' AS attribute, coalesce(state, '-') AS k FROM long
+    UNION ALL SELECT outcome, value, 'hospital_type_group', t FROM long
+    UNION ALL SELECT outcome, value, 'ownership_group', o FROM long
+    UNION ALL SELECT outcome, value, 'type_and_ownership', t || '|' || o FROM long
+),
+means AS (SELECT *, avg(value) OVER (PARTITION BY outcome, attribute, k) AS g, avg(value) OVER (PARTITION BY outcome, attribute) AS m FROM keyed),
+shares AS (
+    SELECT outcome, attribute, count(*)::BIGINT AS hospitals, count(DISTINCT k)::BIGINT AS groups,
+        CASE WHEN min(value) < max(value) THEN sum((g - m) ** 2) / sum((value - m) ** 2) END AS share
+    FROM means GROUP BY 1, 2
+)
+SELECT outcome, attribute, coalesce(hospitals, 0) AS hospitals, coalesce(groups, 0) AS groups,
+    {q.rnd('share', 4)} AS explained_share,
+    {q.rnd('CASE WHEN hospitals > groups THEN 1 - (1 - share) * (hospitals - 1) / (hospitals - groups) END', 4)} AS adjusted_share
+FROM (SELECT unnest({list(OUTCOMES)}) AS outcome) CROSS JOIN (SELECT unnest({list(ATTRIBUTES)}) AS attribute)
+LEFT JOIN shares USING (outcome, attribute)""")
+
+MIX_ADJUSTED_STATE_COMPARISON_SQL = with_warehouse(f"""WITH {OUTCOME_CTE_SQL},
+e AS (SELECT *, avg(value) OVER (PARTITION BY outcome, t, o) AS expected FROM long)
+SELECT outcome, state, count(*)::BIGINT AS hospitals, {q.rnd('avg(value)', 4)} AS actual,
+    {q.rnd('avg(expected)', 4)} AS expected, {q.rnd('avg(value) - avg(expected)', 4)} AS difference
+FROM e GROUP BY outcome, state""")
+
 ED_VOLUME_BAND_PROFILE_SQL = with_warehouse(f"""WITH {SCORECARD_CTE_SQL},
 b AS (
     SELECT {q.trimmed('facility_id')} AS facility_id, {q.iso_date(q.no_breaks('end_date'))} AS end_date,
