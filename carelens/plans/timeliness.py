@@ -29,7 +29,7 @@ the shuffle carries one period instead of all of them.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from carelens.functions import rnd
@@ -51,15 +51,29 @@ def ed_rows(timely: DataFrame) -> DataFrame:
     return timely.where((F.col("condition") == ED_CONDITION) & (F.col("measure_id") != VOLUME_MEASURE))
 
 
+def latest_ed_rows(timely: DataFrame) -> DataFrame:
+    """Collapsed ED rows at the latest ED date with a score."""
+    scored = latest_snapshot(ed_rows(timely), "end_date").where(F.col("score_num").isNotNull())
+    return collapse_duplicates(scored, ED_KEY, label="measure_name")
+
+
 def ranked_ed_rows(timely: DataFrame, method: str = "counts") -> DataFrame:
-    """Collapsed ED rows at the latest ED date with a score, with ``perf_percentile``.
+    """The latest ED rows with ``perf_percentile``.
 
     Facilities missing from the dimension rank too; callers drop them later.
     """
-    ed = ed_rows(timely)
-    scored = latest_snapshot(ed, "end_date").where(F.col("score_num").isNotNull())
-    collapsed = collapse_duplicates(scored, ED_KEY, label="measure_name")
-    return peer_percentile(collapsed, ["measure_id"], "score_num", out="perf_percentile", invert=True, method=method)
+    return peer_percentile(latest_ed_rows(timely), ["measure_id"], "score_num", out="perf_percentile", invert=True, method=method)
+
+
+def measure_rollup(rows: DataFrame, *more: Column) -> DataFrame:
+    """Name, row count, mean and spread of the scores of each measure."""
+    return rows.groupBy("measure_id").agg(
+        F.max("measure_name").alias("measure_name"),
+        F.count(F.lit(1)).alias("hospitals_reporting_measure"),
+        rnd(F.avg("score_num"), 2).alias("measure_avg_score"),
+        rnd(F.stddev_samp("score_num"), 2).alias("measure_stddev_score"),
+        *more,
+    )
 
 
 def hospital_rollup(ranked: DataFrame) -> DataFrame:
@@ -135,12 +149,7 @@ def ed_performance_unified(spark: SparkSession, root) -> DataFrame:
     wh = warehouse(spark, root)
     ranked = ranked_ed_rows(wh.timely)
     hospital = hospital_rollup(ranked)
-    measure = ranked.groupBy("measure_id").agg(
-        F.max("measure_name").alias("measure_name"),
-        F.count(F.lit(1)).alias("hospitals_reporting_measure"),
-        rnd(F.avg("score_num"), 2).alias("measure_avg_score"),
-        rnd(F.stddev_samp("score_num"), 2).alias("measure_stddev_score"),
-    )
+    measure = measure_rollup(ranked)
     rows = ranked.drop("measure_name").join(wh.dim, "facility_id").join(hospital, "facility_id")
     state = rows.groupBy("state").agg(
         F.count_distinct("facility_id").alias("state_hospitals"),
@@ -187,16 +196,19 @@ def ed_index_by_type_ownership(spark: SparkSession, root) -> DataFrame:
 
 
 def ed_measure_variation(spark: SparkSession, root) -> DataFrame:
-    """ED measures by how much their scores vary across hospitals."""
-    view = ed_performance_unified(spark, root)
+    """ED measures by how much their scores vary across hospitals.
+
+    The same measures and figures as in ``ed_performance_unified``: all latest
+    rows count, and a measure needs one hospital with a known state. That takes
+    neither percentiles nor the other rollups.
+    """
+    wh = warehouse(spark, root)
+    located = wh.dim.where(F.col("state").isNotNull()).select("facility_id", F.lit(True).alias("is_located"))
+    rows = latest_ed_rows(wh.timely).join(located, "facility_id", "left")
     return (
-        view.groupBy("measure_id")
-        .agg(
-            F.max("measure_name").alias("measure_name"),
-            F.max("hospitals_reporting_measure").alias("hospitals_reporting_measure"),
-            F.max("measure_avg_score").alias("measure_avg_score"),
-            F.max("measure_stddev_score").alias("measure_stddev_score"),
-        )
+        measure_rollup(rows, F.max("is_located").alias("is_located"))
+        .where("is_located")
+        .drop("is_located")
         .orderBy(F.col("measure_stddev_score").desc_nulls_last(), F.col("measure_id"))
     )
 
