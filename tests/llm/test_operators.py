@@ -147,6 +147,17 @@ def test_unlike_text_is_rejected(spark, documents):
     assert all(r.kept for r in kneser_ney.classify_quality(documents(texts), labels.limit(0)).collect())
 
 
+def other_language(seed, n):
+    return prose(seed, n).translate(str.maketrans("aeiouklmnrst", "uoaeizbgwfhj"))
+
+
+def test_languages_without_trusted_documents_are_kept(spark, documents):
+    texts = [*(prose(i, 100) for i in range(60)), *(other_language(i, 100) for i in range(60, 90))]
+    labels = spark.createDataFrame([(i, 1, 0) for i in range(60)], "doc_id long, quality int, toxic int")
+    found = rows(kneser_ney.classify_quality(documents(texts, langs=["en"] * 60 + ["xx"] * 30), labels))
+    assert all(found[i].kept for i in range(60, 90))
+
+
 def test_kneser_ney_rows_are_distributions(documents):
     model = kneser_ney.train(documents([prose(i, 200) for i in range(20)]))
     assert np.allclose(np.exp(model.logs.astype(float)).sum(axis=1), 1, atol=1e-4)
