@@ -158,6 +158,15 @@ def test_languages_without_trusted_documents_are_kept(spark, documents):
     assert all(found[i].kept for i in range(60, 90))
 
 
+def test_short_trusted_texts_don_t_let_long_bad_ones_pass(spark, documents):
+    # The bad texts are made up: every tenth word is in capitals.
+    bad = [" ".join(w.upper() if k % 10 == 0 else w for k, w in enumerate(prose(i, 200).split())) for i in range(10)]
+    texts = [*(prose(i, 200) for i in range(250)), *("QWXZJKHBCD"[i : i + 3] for i in range(8)), *bad]
+    labels = spark.createDataFrame([(i, 1, 0) for i in range(258)], "doc_id long, quality int, toxic int")
+    found = rows(kneser_ney.classify_quality(documents(texts), labels))
+    assert not any(found[i].kept for i in range(258, 268)) and sum(found[i].kept for i in range(250)) >= 245
+
+
 def test_kneser_ney_rows_are_distributions(documents):
     model = kneser_ney.train(documents([prose(i, 200) for i in range(20)]))
     assert np.allclose(np.exp(model.logs.astype(float)).sum(axis=1), 1, atol=1e-4)
