@@ -167,6 +167,13 @@ def test_short_trusted_texts_don_t_let_long_bad_ones_pass(spark, documents):
     assert not any(found[i].kept for i in range(258, 268)) and sum(found[i].kept for i in range(250)) >= 245
 
 
+def test_few_trusted_documents_don_t_cost_a_language_its_good_ones(spark, documents):
+    texts = [*(prose(i, 100) for i in range(250)), *(other_language(i, 100) for i in range(250, 350))]
+    labels = spark.createDataFrame([(i, 1, 0) for i in range(255)], "doc_id long, quality int, toxic int")
+    found = rows(kneser_ney.classify_quality(documents(texts, langs=["en"] * 250 + ["xx"] * 100), labels))
+    assert sum(found[i].kept for i in range(250, 350)) >= 97
+
+
 def test_kneser_ney_rows_are_distributions(documents):
     model = kneser_ney.train(documents([prose(i, 200) for i in range(20)]))
     assert np.allclose(np.exp(model.logs.astype(float)).sum(axis=1), 1, atol=1e-4)
