@@ -25,6 +25,8 @@ from pyspark.sql import functions as F
 from carelens.llm.shared import read_table
 
 LETTERS = re.compile(r"[^\W\d_]+")
+# Runs of letters to learn from; longer ones are read in pieces.
+PIECES = re.compile(r"[^\W\d_]{1,100}")
 UNKNOWN = "und"
 
 
@@ -98,18 +100,29 @@ def phrase_counts(samples: tuple[tuple[str, str], ...]) -> PhraseCounts:
     return PhraseCounts(samples)
 
 
-def language_samples(labelled: DataFrame, documents_each: int = 60, most_bytes: int = 4_000) -> tuple[tuple[str, str], ...]:
+def distinct_words(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    """(lang, word) for each different word of each text."""
+    for batch in batches:
+        for lang, text in zip(batch["lang"], batch["text"], strict=True):
+            yield pd.DataFrame({"word": sorted(set(PIECES.findall(text.lower())))}, dtype=object).assign(lang=lang)[["lang", "word"]]
+
+
+def language_samples(labelled: DataFrame, documents_each: int = 60, most_words: int = 6_000) -> tuple[tuple[str, str], ...]:
     """(lang, words) per language, in code point order.
 
-    The words are the distinct ones of up to ``documents_each`` whole documents
-    of at most ``most_bytes`` each, which bounds what the driver gathers.
+    The words are the distinct ones of up to ``documents_each`` documents of any
+    length, chosen by hash. Of more than ``most_words``, those in most of the
+    documents are taken, then by hash, which bounds what the driver gathers.
     """
-    first = Window.partitionBy("lang").orderBy(F.xxhash64("doc_id", "text"), "text")
-    fitting = labelled.where(F.col("lang").isNotNull() & (F.octet_length("text") <= most_bytes) & F.col("text").rlike(r"\p{L}"))
-    chosen = fitting.select("doc_id", "lang", "text").withColumn("_rank", F.row_number().over(first)).where(F.col("_rank") <= documents_each)
-    found: dict[str, set[str]] = {}
-    for row in chosen.collect():
-        found.setdefault(row["lang"], set()).update(LETTERS.findall(row["text"].lower()))
+    lettered = labelled.where(F.col("lang").isNotNull() & F.col("text").rlike(r"\p{L}")).select("lang", "text", F.xxhash64("doc_id", "text").alias("_key"))
+    first = Window.partitionBy("lang").orderBy("_key")
+    chosen = lettered.select("lang", "_key").withColumn("_rank", F.row_number().over(first)).where(F.col("_rank") <= documents_each)
+    texts = lettered.join(F.broadcast(chosen), ["lang", "_key"], "left_semi").select("lang", "text")
+    words = texts.mapInPandas(distinct_words, "lang string, word string").groupBy("lang", "word").agg(F.count("*").alias("n"))
+    common = Window.partitionBy("lang").orderBy(F.desc("n"), F.xxhash64("word"), "word")
+    found: dict[str, list[str]] = {}
+    for row in words.withColumn("_rank", F.row_number().over(common)).where(F.col("_rank") <= most_words).collect():
+        found.setdefault(row["lang"], []).append(row["word"])
     return tuple((lang, " ".join(["", *sorted(found[lang]), ""])) for lang in sorted(found))
 
 

@@ -232,6 +232,14 @@ def test_languages_are_told_apart_on_held_out_documents(spark, data_dir):
     assert sum(r.lang == r.lang_pred for r in judged) >= 0.9 * len(judged)
 
 
+def test_languages_with_only_long_documents_are_learned(documents):
+    texts = [*(prose(i, 100) for i in range(6)), *(other_language(i, 2_000) for i in range(6, 12))]
+    labelled = documents(texts, langs=["en"] * 6 + ["xx"] * 6).selectExpr("*", "false AS held_out")
+    found = rows(cross_parsing.identify_languages(labelled, cross_parsing.language_samples(labelled)))
+    assert [found[i].lang_pred for i in range(12)] == ["en"] * 6 + ["xx"] * 6
+    assert all(len(words.split()) == 50 for _, words in cross_parsing.language_samples(labelled, most_words=50))
+
+
 def test_texts_without_letters_have_no_language(documents):
     texts = [None, "", "12 !!", "kalo miter"]
     found = rows(cross_parsing.identify_languages(documents(texts).selectExpr("*", "true AS held_out"), (("en", " kalo miter "), ("fr", " zut "))))
