@@ -32,9 +32,9 @@ from carelens.llm.shared import read_table, staged
 # Most id pairs whose counts are sent to every task; about 17 MB.
 FREQUENT_PAIRS = 1_000_000
 # Texts are aligned together up to this many characters; a longer one is alone.
-CHUNK_CHARS = 1 << 20
+CHUNK_CHARS = 1 << 18
 # Matrix rows are multiplied together up to this many entries.
-PRODUCT_ENTRIES = 1 << 20
+PRODUCT_ENTRIES = 1 << 18
 
 # How the byte-level vocabulary's tokenizer splits a text before it merges bytes.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
@@ -131,13 +131,12 @@ class TokenizerPair:
         self.digits_a, self.digits_b = digit_rows(len(self.bytes_a)), digit_rows(len(self.bytes_b))
 
     def encode(self, texts: list[str | None]) -> tuple[list[list[int]], list[list[int]]]:
-        """Token ids of each text; none where a tokenizer doesn't give the text's bytes back."""
-        filled = [text or "" for text in texts]
-        ids_a, ids_b = [self.a.encode_ordinary(f" {text}") if text else [] for text in filled], self.b.encode(filled, num_threads=1)
-        for i, text in enumerate(filled):
-            want = f" {text}".encode()
-            if not text or b"".join(map(self.bytes_a.__getitem__, ids_a[i])) != want or b"".join(map(self.bytes_b.__getitem__, ids_b[i])) != want:
-                ids_a[i], ids_b[i] = [], []
+        """Token ids of each text; none where B doesn't give the text's bytes back. A always does."""
+        ids_a, ids_b = [], self.b.encode([text or "" for text in texts], num_threads=1)
+        for i, text in enumerate(texts):
+            if not text or b"".join(map(self.bytes_b.__getitem__, ids_b[i])) != f" {text}".encode():
+                ids_b[i] = []
+            ids_a.append(self.a.encode_ordinary(f" {text}") if ids_b[i] else [])
         return ids_a, ids_b
 
 
@@ -185,10 +184,12 @@ def align_texts(pair: TokenizerPair, texts: list[str | None]) -> dict[str, pa.Ar
     found = Alignment(pair.lengths_a[ids_a], pair.lengths_b[ids_b])
     text_of_a = np.repeat(np.arange(len(texts)), np.diff(starts_a))
 
-    linked = [(text_of_a[a], ids_a[a] * len(pair.bytes_b) + ids_b[b]) for a, b, _ in found.overlaps()]
-    text, link = (np.concatenate(part) if linked else np.zeros(0, np.int64) for part in zip(*linked, strict=True)) if linked else (np.zeros(0, np.int64),) * 2
-    link = link[np.lexsort((link, text))]
-    link_starts = np.concatenate(([0], np.cumsum(np.bincount(text, minlength=len(texts)))))
+    # Links of all texts in one sorted list, each text's behind those before it.
+    n_links = len(pair.bytes_a) * len(pair.bytes_b)
+    links = [np.zeros(0, np.int64)]
+    links += [text_of_a[a] * n_links + ids_a[a] * len(pair.bytes_b) + ids_b[b] for a, b, _ in found.overlaps()]
+    links = np.sort(np.concatenate(links))
+    link_starts = np.searchsorted(links, np.arange(len(texts) + 1) * n_links)
     mates = np.zeros(len(texts), np.int64)
     for a, _, _ in found.groupmates():
         mates += np.bincount(text_of_a[a], minlength=len(texts))
@@ -204,7 +205,7 @@ def align_texts(pair: TokenizerPair, texts: list[str | None]) -> dict[str, pa.Ar
         "n_groups": pa.array(np.diff(groups_before)),
         "n_group_links": pa.array(mates),
         "groups": pa.array([content[start : max(start, end - 1)].decode() for start, end in zip(text_ends[:-1], text_ends[1:], strict=True)], pa.string()),
-        "links": pa.ListArray.from_arrays(pa.array(link_starts.astype(np.int32)), pa.array(link)),
+        "links": pa.ListArray.from_arrays(pa.array(link_starts.astype(np.int32)), pa.array(links % n_links)),
     }
 
 
