@@ -21,6 +21,7 @@ from carelens.plans import sqltext as q
 from carelens.plans.warehouse import (
     DIMENSION_COLUMNS,
     FACILITY_CLEAN_SQL,
+    Warehouse,
     clean_facility_rows,
     emergency_flag_sql,
     ownership_group_sql,
@@ -114,34 +115,34 @@ def apply_facility_updates(spark: SparkSession, root, target: str | None = None)
     return write_table(merged, path)
 
 
-def facility_history(spark: SparkSession, root, target: str | None = None) -> DataFrame:
-    """Every version of each facility with its validity interval, written as a table.
+def facility_versions(wh: Warehouse) -> DataFrame:
+    """Every version of each facility with its validity interval.
 
     The window is keyed by facility, a handful of versions each.
     """
-    wh = warehouse(spark, root)
-    base = wh.facility_agreed.select(
-        "facility_id", F.lit(None).cast("timestamp").alias("valid_from"), F.lit(False).alias("is_closed"),
+    attributes = (
         "facility_name", "state", ownership_group(F.col("hospital_ownership")).alias("ownership_group"),
         parse_star("hospital_overall_rating").alias("overall_rating"),
     )
-    changes = clean_changes(wh.raw("facility_updates"))
-    change_rows = changes.select(
-        "facility_id", F.col("updated_at").alias("valid_from"), (F.col("change_kind") == CLOSE).alias("is_closed"),
-        "facility_name", "state", ownership_group(F.col("hospital_ownership")).alias("ownership_group"),
-        parse_star("hospital_overall_rating").alias("overall_rating"),
+    base = wh.facility_agreed.select(
+        "facility_id", F.lit(None).cast("timestamp").alias("valid_from"), F.lit(False).alias("is_closed"), *attributes
+    )
+    change_rows = clean_changes(wh.raw("facility_updates")).select(
+        "facility_id", F.col("updated_at").alias("valid_from"), (F.col("change_kind") == CLOSE).alias("is_closed"), *attributes
     )
     one_per_time = change_rows.groupBy("facility_id", "valid_from").agg(
         F.max(F.struct("is_closed", "facility_name", "state", "ownership_group", "overall_rating")).alias("v")
     ).select("facility_id", "valid_from", "v.*")
-    versions = base.unionByName(one_per_time)
     w = Window.partitionBy("facility_id").orderBy(F.col("valid_from").asc_nulls_first())
-    history = versions.select(
+    return base.unionByName(one_per_time).select(
         "facility_id", "valid_from", F.lead("valid_from").over(w).alias("valid_to"), "is_closed",
         "facility_name", "state", "ownership_group", "overall_rating",
     )
-    path = target or f"{publish_root(spark, root)}/facility_history"
-    return write_table(history, path)
+
+
+def facility_history(spark: SparkSession, root, target: str | None = None) -> DataFrame:
+    """Every version of each facility with its validity interval, written as a table."""
+    return write_table(facility_versions(warehouse(spark, root)), target or f"{publish_root(spark, root)}/facility_history")
 
 
 # ---------------------------------------------------------------- reference SQL (DuckDB)
