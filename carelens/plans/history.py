@@ -32,12 +32,13 @@ from carelens.plans.warehouse import (
     write_table,
 )
 from carelens.sources import FACILITY_COLUMNS
-from carelens.sources.versioned import committed_versions, table_exists
 
 CHANGE_KINDS = ("update", "close", "open")
 CLOSE = "close"
 
 STATE_COLUMNS = DIMENSION_COLUMNS + ("applied_at", "is_closed")
+# The overall star rating that came with a facility's state.
+RATING = "overall_rating"
 STATE_SCHEMA = T.StructType(
     [T.StructField(c, T.BooleanType() if c == "has_emergency_services" else T.StringType()) for c in DIMENSION_COLUMNS]
     + [T.StructField("applied_at", T.TimestampType()), T.StructField("is_closed", T.BooleanType())]
@@ -53,7 +54,7 @@ def clean_changes(raw: DataFrame) -> DataFrame:
 
 
 def changes_as_state(changes: DataFrame) -> DataFrame:
-    """Change rows in dimension-state form, groups and flag derived as for the dimension."""
+    """Change rows in dimension-state form, with their rating; groups and flag derived as for the dimension."""
     return changes.select(
         *[F.col(c) for c in DIMENSION_COLUMNS if c in changes.columns],
         hospital_type_group(F.col("hospital_type")).alias("hospital_type_group"),
@@ -61,7 +62,8 @@ def changes_as_state(changes: DataFrame) -> DataFrame:
         emergency_flag(F.col("emergency_services")).alias("has_emergency_services"),
         F.col("updated_at").alias("applied_at"),
         (F.col("change_kind") == CLOSE).alias("is_closed"),
-    ).select(*STATE_COLUMNS)
+        parse_star("hospital_overall_rating").alias(RATING),
+    ).select(*STATE_COLUMNS, RATING)
 
 
 def initial_state(dim: DataFrame) -> DataFrame:
@@ -71,15 +73,15 @@ def initial_state(dim: DataFrame) -> DataFrame:
     )
 
 
-def merge_state(state: DataFrame, incoming: DataFrame) -> DataFrame:
+def merge_state(state: DataFrame, incoming: DataFrame, columns: tuple[str, ...] = STATE_COLUMNS) -> DataFrame:
     """Last writer wins per facility; a missing ``applied_at`` is the oldest.
 
     One aggregation keyed by facility: the greatest (applied_at, row) struct
     per facility, combined map-side before the shuffle.
     """
-    both = state.select(*STATE_COLUMNS).unionByName(incoming.select(*STATE_COLUMNS))
+    both = state.select(*columns).unionByName(incoming.select(*columns))
     order_key = F.coalesce(F.col("applied_at"), F.lit("0001-01-01 00:00:00").cast("timestamp"))
-    rest = [c for c in STATE_COLUMNS if c != "facility_id"]
+    rest = [c for c in columns if c != "facility_id"]
     winner = both.groupBy("facility_id").agg(
         F.max(F.struct(order_key.alias("_order"), *[F.col(c) for c in rest])).alias("w")
     )
@@ -90,29 +92,11 @@ def visible_dimension(state: DataFrame) -> DataFrame:
     return state.where(~F.col("is_closed")).select(*DIMENSION_COLUMNS)
 
 
-def published_dimension(spark: SparkSession, root) -> str:
-    """Where the dimension of the newest release lies, or of the build job if nothing is published."""
-    base = publish_root(spark, root)
-    releases = committed_versions(spark, f"{base}/releases")
-    return f"{base}/releases/v={releases[-1]}/dim_hospital" if releases else f"{base}/dim_hospital"
-
-
-def apply_facility_updates(spark: SparkSession, root, target: str | None = None) -> DataFrame:
-    """Upsert facility changes into the published dimension, newest change winning.
-
-    Every run merges all changes into the dimension as the extract gives it
-    now, so facilities new in the extract appear too, and replaces the
-    published ``dim_hospital``. Nothing is written when its content is right
-    already.
-    """
-    wh = warehouse(spark, root)
-    path = target or published_dimension(spark, root)
-    merged = visible_dimension(merge_state(initial_state(wh.dim), changes_as_state(clean_changes(wh.raw("facility_updates")))))
-    if table_exists(spark, path):
-        published = spark.read.schema(merged.schema).parquet(path)
-        if published.exceptAll(merged).isEmpty() and merged.exceptAll(published).isEmpty():
-            return published
-    return write_table(merged, path)
+def changed_facilities(wh: Warehouse) -> DataFrame:
+    """The dimension with all facility changes applied, and each facility's overall rating after them."""
+    state = initial_state(wh.dim).join(wh.overall.select("facility_id", RATING), "facility_id", "left")
+    changes = changes_as_state(clean_changes(wh.raw("facility_updates")))
+    return merge_state(state, changes, (*STATE_COLUMNS, RATING)).where("NOT is_closed").select(*DIMENSION_COLUMNS, RATING)
 
 
 def facility_versions(wh: Warehouse) -> DataFrame:
@@ -159,11 +143,12 @@ change_state AS (
         {type_group_sql('hospital_type')} AS hospital_type_group,
         {ownership_group_sql('hospital_ownership')} AS ownership_group,
         {emergency_flag_sql('emergency_services')} AS has_emergency_services,
-        updated_at AS applied_at, change_kind = 'close' AS is_closed
+        updated_at AS applied_at, change_kind = 'close' AS is_closed, {q.star('hospital_overall_rating')} AS overall_rating
     FROM changes
 ),
 all_state AS (
-    SELECT *, CAST(NULL AS TIMESTAMPTZ) AS applied_at, false AS is_closed FROM dim_hospital
+    SELECT d.*, CAST(NULL AS TIMESTAMPTZ) AS applied_at, false AS is_closed, o.overall_rating
+    FROM dim_hospital d LEFT JOIN fact_overall_rating o USING (facility_id)
     UNION ALL SELECT * FROM change_state
 ),
 winner AS (
@@ -171,13 +156,14 @@ winner AS (
     QUALIFY row_number() OVER (PARTITION BY facility_id ORDER BY applied_at DESC NULLS LAST,
         facility_name DESC NULLS LAST, city_town DESC NULLS LAST, state DESC NULLS LAST,
         county_parish DESC NULLS LAST, hospital_type_group DESC, ownership_group DESC,
-        has_emergency_services DESC NULLS LAST, is_closed DESC) = 1
+        has_emergency_services DESC NULLS LAST, is_closed DESC, overall_rating DESC NULLS LAST) = 1
 )"""
 
-APPLY_FACILITY_UPDATES_SQL = with_warehouse(f"""WITH {_CHANGES_CTE_SQL}
+CHANGED_FACILITIES_SQL = with_warehouse(f"""WITH {_CHANGES_CTE_SQL}
 SELECT facility_id, facility_name, city_town, state, county_parish, hospital_type_group, ownership_group,
-    has_emergency_services
+    has_emergency_services, overall_rating
 FROM winner WHERE NOT is_closed""")
+APPLY_FACILITY_UPDATES_SQL = f"SELECT * EXCLUDE (overall_rating) FROM ({CHANGED_FACILITIES_SQL})"
 
 FACILITY_HISTORY_SQL = with_warehouse(f"""WITH {_CHANGES_CTE_SQL},
 versions AS (

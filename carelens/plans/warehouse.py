@@ -159,6 +159,8 @@ class Warehouse:
         self.root = root
         self.extracts = extracts or {}
         self.replaced = tables
+        # Where the releases lie that this one was opened from.
+        self.releases: str | None = None
         for name, df in tables.items():
             setattr(self, name, df)
 

@@ -2,7 +2,7 @@
 
 import datetime as dt
 
-from carelens.plans import care_quality, experience, history, warehouse
+from carelens.plans import care_quality, experience, publishing, warehouse
 from tests.tables import care, facility, survey, write_extracts
 
 STAR = "Cleanliness - star rating"
@@ -20,7 +20,7 @@ def test_a_facility_added_between_two_runs_appears(spark, tmp_path):
     target = str(tmp_path / "dim_hospital")
     changes = [change("000000001", "close", 2), change("000000009", "open", 1)]
     first = write_extracts({"facility_info": [hospital("000000001"), hospital("000000002")], "facility_updates": changes})
-    ids = lambda root: sorted(r.facility_id for r in history.apply_facility_updates(spark, root, target).collect())
+    ids = lambda root: sorted(r.facility_id for r in publishing.apply_facility_updates(spark, root, target).collect())
     assert ids(first) == ["000000002", "000000009"]
     written = {p.name for p in (tmp_path / "dim_hospital").iterdir()}
     assert ids(first) == ["000000002", "000000009"]
