@@ -1,17 +1,19 @@
 """Mixing sources to target weights, in blocks of fixed length.
 
 The words of each source form one line, document after document in hashed
-order, cut into blocks of equal length. A mix is a row of slots, dealt into
-output shards of equal size. Each slot draws its source: a pseudorandom
-permutation of all slots spreads the sources' shares over the shards, so the
-source counts of a shard are a multinomial draw under the condition that the
-mix as a whole meets its targets. A slot's number within its source then goes
-through that source's own permutation to the index of a block, and blocks join
-the slots by index. A source that gives more than it has is passed through
+order, cut into blocks of equal length. The mix is dealt into output shards of
+equal size. Each shard draws how many of its slots each source gets: a
+pseudorandom permutation spreads the sources' shares over all slots, so a
+shard's counts are a multinomial draw under the condition that the mix as a
+whole meets its targets. The slots that a source got, shard after shard, go
+through that source's own permutation to the indexes of its blocks, and blocks
+join the slots by index. A source that gives more than it has is passed through
 again in another order, so no block is used three times before all are used
 twice.
 
 Only word counts and block numbers are shuffled, never one source in one task.
+The mix follows from ids and texts alone, however the documents are split into
+files or partitions.
 """
 
 from __future__ import annotations
@@ -74,7 +76,7 @@ class Mix:
 
     def __init__(self, documents: DataFrame, block_words: int = 128, shard_slots: int = 8192, seed: int = 17):
         counted = documents.select(
-            "_row", "doc_id", "source", F.coalesce(F.regexp_count("text", F.lit(WORD)), F.lit(0)).cast("long").alias("size")
+            "_row", "doc_id", "source", F.coalesce(F.regexp_count("text", F.lit(WORD)), F.lit(0)).cast("long").alias("size"), F.xxhash64("text").alias("_content")
         )
         counted = staged(counted, "word-counts")
         sizes = counted.groupBy("source").agg(F.sum("size").alias("source_size"))
@@ -99,24 +101,27 @@ class Mix:
         runs = runs.repartition(partitions, "source_no", "run")
         numbers = runs.withColumn("number", F.explode(F.expr(f"sequence(run * {run}, least(slots, (run + 1) * {run}) - 1)")))
         place = permuted(F.col("first") + F.col("number"), F.col("all_slots"), F.lit(seed))
-        return (
-            numbers.withColumn("place", place)
-            .withColumn("pass", F.expr("number div blocks"))
-            .select(
-                "source_no",
-                "pass",
-                permuted(F.col("number") % F.col("blocks"), F.col("blocks"), F.hash(F.lit(seed), "source_no", "pass")).alias("block"),
-                F.expr(f"place div {shard_slots}").alias("shard"),
-                (F.col("place") % shard_slots).alias("slot"),
-            )
+        draws = numbers.select("source_no", "blocks", F.floor(place / shard_slots).alias("shard")).groupBy("source_no", "blocks", "shard").agg(F.count("*").alias("drawn"))
+        counted = running_totals(staged(draws, "shard-draws"), "source_no", ["shard"], "drawn", "begun")
+        # A shard has at most one row per source.
+        shard = Window.partitionBy("shard")
+        others = shard.orderBy("source_no").rowsBetween(Window.unboundedPreceding, -1)
+        laid = counted.withColumn("ahead", F.coalesce(F.sum("drawn").over(others), F.lit(0))).withColumn("in_shard", F.sum("drawn").over(shard))
+        slots = laid.repartition(partitions, "source_no", "shard").withColumn("number", F.explode(F.sequence("begun", F.col("begun") + F.col("drawn") - 1)))
+        return slots.withColumn("pass", F.expr("number div blocks")).select(
+            "source_no",
+            "pass",
+            permuted(F.col("number") % F.col("blocks"), F.col("blocks"), F.hash(F.lit(seed), "source_no", "pass")).alias("block"),
+            "shard",
+            permuted(F.col("ahead") + F.col("number") - F.col("begun"), F.col("in_shard"), F.hash(F.lit(seed), "shard")).alias("slot"),
         )
 
     def _spans(self, block_words: int) -> DataFrame:
-        laid = running_totals(self.sized.where("size > 0"), "source_no", ["doc_id", "_row"], "size", "begin")
+        laid = running_totals(self.sized.where("size > 0"), "source_no", ["doc_id", "_content"], "size", "begin", ties=("_row",))
         cut = laid.withColumn("block", F.explode(F.expr(f"sequence(begin div {block_words}, (begin + size - 1) div {block_words})")))
         start = F.greatest(F.col("begin"), F.col("block") * block_words)
         end = F.least(F.col("begin") + F.col("size"), (F.col("block") + 1) * block_words)
-        return cut.select("source_no", "block", "_row", (start - F.col("begin")).alias("start"), (end - start).alias("length"))
+        return cut.select("source_no", "block", "_row", start.alias("at"), (start - F.col("begin")).alias("start"), (end - start).alias("length"))
 
     def taken(self) -> DataFrame:
         """Words taken from each document, repeats counted: _row, taken."""
@@ -139,15 +144,32 @@ def mix_report(documents: DataFrame) -> DataFrame:
     )
 
 
+def _numbered(documents: DataFrame) -> DataFrame:
+    """Every document whole in one column, so that no name of its columns is in the way, and a number."""
+    return staged(documents.select(F.struct("*").alias("_doc"), F.monotonically_increasing_id().alias("_row")), "documents")
+
+
+def _stretches(text: str, parts: str) -> Column:
+    """``parts`` (start, length and more) with the ``words`` of each stretch of ``text``, white space before them included."""
+    pieces = F.regexp_extract_all(text, F.lit(r"[\x20\x09-\x0D]*" + WORD), F.lit(0))
+
+    def cut(words: Column) -> Column:
+        return F.transform(parts, lambda p: p.withField("words", F.array_join(F.slice(words, (p["start"] + 1).cast("int"), p["length"].cast("int")), "")))
+
+    # Held in an array of one, the text is split once and not for every stretch.
+    return F.element_at(F.transform(F.array(pieces), cut), 1)
+
+
 def mixed_documents(documents: DataFrame) -> DataFrame:
     """The mix as documents, with the columns of ``documents``.
 
     A document has one row for each pass that takes some of it, holding the
     words taken in their order. Where a pass takes all its words, the text is
-    unchanged. ``n_chars``, if there, is the length of the new text.
+    unchanged. Documents without words, whose text is null or white space, are
+    in no mix. ``n_chars``, if there, is the length of the new text.
     """
-    kept = staged(documents.withColumn("_row", F.monotonically_increasing_id()), "documents")
-    mix = Mix(kept)
+    kept = _numbered(documents)
+    mix = Mix(kept.select("_row", "_doc.doc_id", "_doc.text", "_doc.source"))
     parts = (
         mix.spans.join(mix.slots.hint("merge"), ["source_no", "block"])
         .groupBy("_row", "pass")
@@ -155,15 +177,28 @@ def mixed_documents(documents: DataFrame) -> DataFrame:
         .join(mix.sized.select("_row", F.col("size").alias("_size")), "_row")
         .select(F.col("_row").alias("_part_row"), "_parts", (F.col("_words") == F.col("_size")).alias("_whole"))
     )
-    # White space stays with the word that follows it.
-    pieces = F.regexp_extract_all("text", F.lit(r"[\x20\x09-\x0D]*" + WORD), F.lit(0))
-    chosen = F.flatten(F.transform("_parts", lambda p: F.slice(F.col("_pieces"), (p["start"] + 1).cast("int"), p["length"].cast("int"))))
-    text = F.when(F.col("_whole"), F.col("text")).otherwise(F.array_join(chosen, ""))
     mixed = kept.join(parts, F.col("_row") == F.col("_part_row"))
-    mixed = mixed.withColumn("_pieces", F.when(~F.col("_whole"), pieces)).withColumn("text", text)
+    mixed = mixed.withColumn("_text", F.when(F.col("_whole"), F.col("_doc.text")).otherwise(F.array_join(_stretches("_doc.text", "_parts")["words"], "")))
+    changed = {"text": F.col("_text")}
     if "n_chars" in documents.columns:
-        mixed = mixed.withColumn("n_chars", F.length("text").cast(documents.schema["n_chars"].dataType))
-    return mixed.select(*documents.columns)
+        changed["n_chars"] = F.length("_text").cast(documents.schema["n_chars"].dataType)
+    return mixed.select(*[changed.get(name, F.col("_doc").getField(name)).alias(name) for name in documents.columns])
+
+
+def mixed_blocks(documents: DataFrame) -> DataFrame:
+    """The mix as training shards: shard, slot, source and text, one row per slot.
+
+    A text is a block of words of one source, which may join the end of one
+    document and the start of the next. The last block of a source may be short.
+    """
+    kept = _numbered(documents)
+    mix = Mix(kept.select("_row", "_doc.doc_id", "_doc.text", "_doc.source"))
+    parts = mix.spans.groupBy("_row").agg(F.collect_list(F.struct("source_no", "block", "at", "start", "length")).alias("_parts")).withColumnRenamed("_row", "_part_row")
+    cut = kept.join(parts, F.col("_row") == F.col("_part_row")).select("_doc.source", F.explode(_stretches("_doc.text", "_parts")).alias("p"))
+    blocks = cut.select("source", "p.source_no", "p.block", F.struct("p.at", "p.words").alias("part")).groupBy("source", "source_no", "block").agg(
+        F.array_join(F.transform(F.array_sort(F.collect_list("part")), lambda part: part["words"]), "\n").alias("text")
+    )
+    return mix.slots.join(blocks, ["source_no", "block"]).select("shard", "slot", "source", "text")
 
 
 def document_mix(spark: SparkSession, root: str) -> DataFrame:

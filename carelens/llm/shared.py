@@ -34,7 +34,7 @@ def staged(rows: DataFrame, name: str) -> DataFrame:
 
 
 def running_totals(
-    rows: DataFrame, group: str, order: list[str], value: str, into: str, rows_per_bucket: int = 5_000
+    rows: DataFrame, group: str, order: list[str], value: str, into: str, rows_per_bucket: int = 5_000, ties: tuple[str, ...] = ()
 ) -> DataFrame:
     """Add ``into``: the sum of ``value`` over the rows before this one in its group.
 
@@ -42,7 +42,8 @@ def running_totals(
     ``order``. Sums run inside the buckets and each bucket adds the total of
     those before it, so a group of any size is spread over many tasks. ``rows``
     is read twice and should be staged; ``group`` must not be null and
-    ``order`` should tell rows apart.
+    ``order`` should tell rows apart. ``ties`` only order rows that are equal in
+    ``order``; they have no say in the buckets.
     """
     buckets = max(1, rows.count() // rows_per_bucket)
     dealt = rows.withColumn("_bucket", F.pmod(F.xxhash64(*order), F.lit(buckets)))
@@ -53,7 +54,7 @@ def running_totals(
         "_at",
         F.coalesce(F.sum("_total").over(Window.partitionBy("_group").orderBy("_at").rowsBetween(*before)), F.lit(0)).alias("_offset"),
     )
-    inside = F.coalesce(F.sum(value).over(Window.partitionBy(group, "_bucket").orderBy(*order).rowsBetween(*before)), F.lit(0))
+    inside = F.coalesce(F.sum(value).over(Window.partitionBy(group, "_bucket").orderBy(*order, *ties).rowsBetween(*before)), F.lit(0))
     return (
         dealt.withColumn("_inside", inside)
         .join(offsets, (F.col(group) == F.col("_group")) & (F.col("_bucket") == F.col("_at")))

@@ -76,6 +76,29 @@ def test_mix_meets_its_targets(documents):
     assert mixing.mix_report(docs.limit(0)).count() == 0
 
 
+def test_mix_follows_from_the_documents_alone(documents):
+    ids = [None, None, *range(2**60 + 1, 2**60 + 27), 5, 5]
+    docs = documents([prose(i % 28, 300 + 90 * (i % 5)) for i in range(30)], sources=["b", "a", None] * 10, ids=ids)
+    found = [sorted(mixing.mix_report(docs.orderBy("text").repartition(n)).collect(), key=str) for n in (1, 3, 7)]
+    assert found[0] == found[1] == found[2] and {r.doc_id for r in found[0]} == set(ids)
+
+
+def test_shards_hold_the_words_that_the_report_counts(documents, monkeypatch):
+    texts = [prose(i, 700) for i in range(24)]
+    docs = documents(texts, sources=["b", "a", "c"] * 8).selectExpr("*", "'x' AS _parts", "'y' AS _doc")
+    monkeypatch.setattr(mixing.Mix.__init__, "__defaults__", (128, 50, 17))
+    taken, found, shards = Counter(), Counter(), defaultdict(list)
+    for r in mixing.mix_report(docs).collect():
+        taken["bac"[r.doc_id % 3]] += r.taken
+    for r in mixing.mixed_blocks(docs).collect():
+        found[r.source] += len(r.text.split())
+        shards[r.shard].append((r.slot, r.source))
+    assert found == taken and len(shards) == 4
+    assert all([slot for slot, _ in sorted(slots)] == [*range(len(slots))] for slots in shards.values())
+    assert len({tuple(sorted(Counter(source for _, source in slots).items())) for slots in shards.values()}) > 1
+    assert mixing.mixed_documents(docs).columns == docs.columns
+
+
 def test_jump_hash_only_moves_keys_to_the_new_shard(documents):
     keys = np.arange(20_000)
     before, after = sharding.jump_hash(keys, 24), sharding.jump_hash(keys, 25)
