@@ -14,6 +14,7 @@ from __future__ import annotations
 
 import math
 import re
+import sys
 from collections.abc import Iterator
 from functools import lru_cache
 
@@ -22,11 +23,13 @@ import pandas as pd
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from carelens.llm.shared import read_table
+from carelens.llm.shared import map_documents, read_table
 
-LETTERS = re.compile(r"[^\W\d_]+")
+# Fractions, raised digits and Roman numeral signs, which a word character may be as well.
+_SIGNS = "".join(sign for sign in map(chr, range(sys.maxunicode + 1)) if sign.isnumeric() and not sign.isalpha() and not sign.isdecimal())
+LETTERS = re.compile(rf"[^\W\d_{_SIGNS}]+")
 # Runs of letters to learn from; longer ones are read in pieces.
-PIECES = re.compile(r"[^\W\d_]{1,100}")
+PIECES = re.compile(rf"[^\W\d_{_SIGNS}]{{1,100}}")
 UNKNOWN = "und"
 
 
@@ -154,11 +157,9 @@ def identify_languages(documents: DataFrame, samples: tuple[tuple[str, str], ...
                 second = max(np.delete(bits, best).min(initial=math.inf), 1e-9)
                 langs.append(names[best])
                 scores.append(1.0 - bits[best] / second)
-            yield pd.DataFrame({"doc_id": batch["doc_id"].astype("Int64"), "held_out": batch["held_out"], "lang_pred": langs, "score": scores})
+            yield pd.DataFrame({"doc_id": batch["doc_id"], "held_out": batch["held_out"], "lang_pred": langs, "score": scores})
 
-    return documents.select("doc_id", "text", "held_out").mapInPandas(
-        judged, "doc_id long, held_out boolean, lang_pred string, score double"
-    )
+    return map_documents(documents, ["text", "held_out"], judged, "held_out boolean, lang_pred string, score double")
 
 
 def document_languages(spark: SparkSession, root: str) -> DataFrame:

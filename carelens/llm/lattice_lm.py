@@ -25,7 +25,7 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from carelens.llm.shared import read_table, staged
+from carelens.llm.shared import map_documents, read_table, staged
 
 # Most words whose scores are broadcast; about 20 MB.
 FREQUENT_WORDS = 200_000
@@ -174,10 +174,10 @@ def score_texts(documents: DataFrame, model_file: str, frequent_words: int = FRE
                 sums = values[ids[ids >= 0]].sum(axis=0)
                 rows.append((len(found), *sums, [found[i] for i in np.flatnonzero(ids < 0)]))
             out = pd.DataFrame(rows, columns=["n_tokens", "known", "base", "lattice", "rare"])
-            yield pd.concat([batch[["doc_id", "held_out"]].astype({"doc_id": "Int64"}).reset_index(drop=True), out], axis=1)
+            yield pd.concat([batch[["doc_id", "held_out"]].reset_index(drop=True), out], axis=1)
 
-    schema = "doc_id long, held_out boolean, n_tokens long, known double, base double, lattice double, rare array<string>"
-    partial = staged(texts.mapInPandas(summed, schema).withColumn("_row", F.monotonically_increasing_id()), "partial-scores")
+    schema = "held_out boolean, n_tokens long, known double, base double, lattice double, rare array<string>"
+    partial = staged(map_documents(texts, ["text", "held_out"], summed, schema).withColumn("_row", F.monotonically_increasing_id()), "partial-scores")
     rest = (
         partial.select("_row", F.explode("rare").alias("word"))
         .join(scores.where(level < lowest), "word")

@@ -27,7 +27,7 @@ import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from carelens.llm.shared import WordCodes, read_table, scrambled, staged, window_codes, words
+from carelens.llm.shared import WordCodes, map_documents, read_table, scrambled, staged, window_codes, words
 
 SHINGLE_WORDS = 5
 BINS, BAND_BINS = 128, 4
@@ -86,12 +86,10 @@ def sketches(documents: DataFrame) -> DataFrame:
                     bands = scrambled(bands * mix + column)
                 rows.append((len(found), hashlib.blake2b(found.tobytes(), digest_size=16).digest(), bands.astype(np.int64), scrambled(bins).astype(np.uint8).tobytes()))
             out = pd.DataFrame(rows, columns=["n_shingles", "set_id", "bands", "bins"])
-            out.insert(0, "doc_id", batch["doc_id"].astype("Int64").to_numpy())
+            out.insert(0, "doc_id", batch["doc_id"].to_numpy())
             yield out
 
-    return documents.select("doc_id", "text").mapInPandas(
-        sketched, "doc_id long, n_shingles long, set_id binary, bands array<long>, bins binary"
-    )
+    return map_documents(documents, ["text"], sketched, "n_shingles long, set_id binary, bands array<long>, bins binary")
 
 
 def candidate_edges(vertices: DataFrame) -> DataFrame:

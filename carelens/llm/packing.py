@@ -24,7 +24,7 @@ import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from carelens.llm.shared import read_table, running_totals, staged
+from carelens.llm.shared import map_documents, read_table, running_totals, staged
 
 SEQUENCE_TOKENS = 2048
 # Token that ends every document.
@@ -96,11 +96,9 @@ def tokenized(documents: DataFrame, tokenizer_file: str, capacity: int = SEQUENC
             for doc_id, text in zip(batch["doc_id"], batch["text"], strict=True):
                 packed = b"".join(map(ids.__getitem__, tokenizer_words(text))) + end
                 rows += [(doc_id, i // step, i // 4, np.frombuffer(packed[i : i + step], "<u4").astype(id_type).tobytes()) for i in range(0, len(packed), step)]
-            frame = pd.DataFrame(rows, columns=["doc_id", "piece", "start", "ids"])
-            frame["doc_id"] = frame["doc_id"].astype("Int64")
-            yield frame
+            yield pd.DataFrame(rows, columns=["doc_id", "piece", "start", "ids"])
 
-    cut = documents.select("doc_id", "text").mapInPandas(pieces, "doc_id long, piece int, start long, ids binary")
+    cut = map_documents(documents, ["text"], pieces, "piece int, start long, ids binary")
     return cut.withColumn("length", (F.octet_length("ids") / np.dtype(id_type).itemsize).cast("long"))
 
 

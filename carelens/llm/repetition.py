@@ -13,7 +13,7 @@ import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 
-from carelens.llm.shared import WordCodes, read_table, window_codes, words
+from carelens.llm.shared import WordCodes, map_documents, read_table, window_codes, words
 
 SYMBOLS = "#*$%&|<>"
 # Largest share of characters in repeated windows of n words, and in repeated
@@ -22,7 +22,7 @@ WINDOW_LIMITS = {5: 0.15, 6: 0.14, 7: 0.13, 8: 0.12, 9: 0.11, 10: 0.10}
 LINE_LIMIT = 0.20
 
 SCHEMA = (
-    "doc_id long, n_words long, word_chars long, n_symbols long, n_dup_lines long, n_repeat_words long, "
+    "n_words long, word_chars long, n_symbols long, n_dup_lines long, n_repeat_words long, "
     "base_failed boolean, kept boolean, dup_line_share double, dup_window_share array<double>"
 )
 
@@ -69,12 +69,10 @@ def measure(text: str | None, coder: WordCodes) -> tuple:
 
 def _measured(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
     coder = WordCodes()
-    names = [column.split()[0] for column in SCHEMA.split(", ")]
+    names = ["doc_id"] + [column.split()[0] for column in SCHEMA.split(", ")]
     for batch in batches:
         rows = [(doc_id, *measure(text, coder)) for doc_id, text in zip(batch["doc_id"], batch["text"], strict=True)]
-        frame = pd.DataFrame(rows, columns=names)
-        frame["doc_id"] = frame["doc_id"].astype("Int64")
-        yield frame
+        yield pd.DataFrame(rows, columns=names)
 
 
 def repetition_rules(documents: DataFrame) -> DataFrame:
@@ -83,7 +81,7 @@ def repetition_rules(documents: DataFrame) -> DataFrame:
     A null or empty text has no words and is not kept; repeated rows are
     measured alike. Texts are never cut: a long one only makes its batch larger.
     """
-    return documents.select("doc_id", "text").mapInPandas(_measured, SCHEMA)
+    return map_documents(documents, ["text"], _measured, SCHEMA)
 
 
 def document_repetition(spark: SparkSession, root: str) -> DataFrame:

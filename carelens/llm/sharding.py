@@ -35,9 +35,9 @@ def shard_of(shards: int):
 
     @pandas_udf("int")
     def shard(keys: pd.Series) -> pd.Series:
-        return pd.Series(jump_hash(keys.fillna(0).to_numpy().astype(np.int64), shards).astype(np.int32))
+        return pd.Series(jump_hash(keys.to_numpy(), shards).astype(np.int32))
 
-    return shard
+    return lambda key: shard(F.coalesce(key, F.lit(0)).cast("long"))
 
 
 def assign_shards(documents: DataFrame, shards: int = 24) -> DataFrame:

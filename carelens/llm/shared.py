@@ -4,8 +4,10 @@ from __future__ import annotations
 
 import hashlib
 import uuid
+from collections.abc import Callable, Iterator
 
 import numpy as np
+import pandas as pd
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -19,6 +21,15 @@ def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{root.rstrip('/')}/{name}.parquet")
 
 
+def map_documents(documents: DataFrame, columns: list[str], function: Callable[[Iterator[pd.DataFrame]], Iterator[pd.DataFrame]], schema: str) -> DataFrame:
+    """``mapInPandas`` over doc_id and ``columns``; the result holds doc_id and then ``schema``.
+
+    Ids travel as text: beside a null, pandas would round large numbers.
+    """
+    sent = documents.select(F.col("doc_id").cast("string").alias("doc_id"), *columns)
+    return sent.mapInPandas(function, f"doc_id string, {schema}").withColumn("doc_id", F.col("doc_id").cast("long"))
+
+
 def staged(rows: DataFrame, name: str) -> DataFrame:
     """Write ``rows`` below the shared checkpoint folder and read them back.
 

@@ -202,6 +202,26 @@ def test_kneser_ney_rows_are_distributions(documents):
     assert np.allclose(np.exp(model.logs.astype(float)).sum(axis=1), 1, atol=1e-4)
 
 
+def test_large_ids_stay_exact_beside_a_null(spark, documents):
+    ids = [None, 2**60 + 1, 2**60 + 3, 2**60 + 3, 4]
+    docs = documents([prose(i, 90) for i in range(5)], ids=ids)
+    labels = spark.createDataFrame([(4, 1, 0), (2**60 + 1, 1, 0)], "doc_id long, quality int, toxic int")
+    samples = (("en", " kalo miter "), ("fr", " zut "))
+    results = [
+        sharding.assign_shards(docs),
+        exact_dedup.mark_copies(docs),
+        repetition.repetition_rules(docs),
+        lattice_lm.score_texts(docs, lattice_lm.default_model()),
+        kneser_ney.classify_quality(docs, labels),
+        near_dedup.near_duplicates(docs),
+        cross_parsing.identify_languages(docs.selectExpr("*", "true AS held_out"), samples),
+        packing.pack_documents(docs, packing.default_tokenizer()),
+    ]
+    assert [Counter(r.doc_id for r in found.collect()) for found in results] == [Counter(ids)] * 8
+    alone = rows(sharding.assign_shards(docs.where("doc_id IS NOT NULL")))
+    assert all(r.shard == alone[r.doc_id].shard for r in results[0].collect() if r.doc_id is not None)
+
+
 def test_near_duplicates_match_all_pairs(documents):
     base = [prose(i, 80) for i in range(12)]
     texts = [*ODD, *base]
@@ -264,7 +284,7 @@ def test_languages_with_only_long_documents_are_learned(documents):
 
 
 def test_texts_without_letters_have_no_language(documents):
-    texts = [None, "", "12 !!", "kalo miter"]
+    texts = [None, "", "12 !! \u00bd \u00b2 \u2163", "kalo miter"]
     found = rows(cross_parsing.identify_languages(documents(texts).selectExpr("*", "true AS held_out"), (("en", " kalo miter "), ("fr", " zut "))))
     assert [found[i].lang_pred for i in range(4)] == ["und", "und", "und", "en"]
 
