@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from carelens.functions import parse_iso_date, rnd, strip_line_breaks, trim_spaces
 from carelens.operators import pearson
 from carelens.plans import sqltext as q
-from carelens.plans.timeliness import ED_CTES_SQL, hospital_rollup, ranked_ed_rows
+from carelens.plans.timeliness import ED_CTES_SQL, hospital_rollup, rank_ed_rows, typed_ed_rows
 from carelens.plans.warehouse import publish_root, warehouse, with_warehouse, write_table
 
 OUTCOMES = ("overall_rating", "avg_patient_rating", "ed_performance_index")
@@ -32,7 +32,7 @@ def hospital_scorecard_frame(spark: SparkSession, root) -> DataFrame:
     patient = wh.survey.groupBy("facility_id").agg(
         rnd(F.avg(F.col("patient_survey_star_rating").cast("double")), 2).alias("avg_patient_rating")
     )
-    ed = hospital_rollup(ranked_ed_rows(wh.timely)).select(
+    ed = hospital_rollup(rank_ed_rows(typed_ed_rows(wh))).select(
         "facility_id", "ed_performance_index", "ed_measures_included"
     )
     joined = (

@@ -37,7 +37,8 @@ from carelens.operators import collapse_duplicates, composite_index, group_stats
 from carelens.operators.ranking import top_k_per_group
 from carelens.plans import sqltext as q
 from carelens.plans.ratings import state_extremes
-from carelens.plans.warehouse import warehouse, with_warehouse
+from carelens.plans.warehouse import Warehouse, warehouse, with_warehouse
+from carelens.sources.versioned import stage_table
 
 ED_CONDITION = "Emergency Department"
 VOLUME_MEASURE = "EDV"
@@ -57,12 +58,26 @@ def latest_ed_rows(timely: DataFrame) -> DataFrame:
     return collapse_duplicates(scored, ED_KEY, label="measure_name")
 
 
-def ranked_ed_rows(timely: DataFrame, method: str = "counts") -> DataFrame:
-    """The latest ED rows with ``perf_percentile``.
+def typed_ed_rows(wh: Warehouse) -> DataFrame:
+    """``latest_ed_rows`` for reports that read them several times.
 
-    Facilities missing from the dimension rank too; callers drop them later.
+    Typing the raw care text costs more than all that follows, so from an
+    extract the latest rows are typed once and kept in the shared checkpoint
+    folder. An opened warehouse holds typed rows, partitioned by period.
     """
-    return peer_percentile(latest_ed_rows(timely), ["measure_id"], "score_num", out="perf_percentile", invert=True, method=method)
+    rows = latest_ed_rows(wh.timely)
+    shared = wh.spark.conf.get("spark.checkpoint.dir", None)
+    return rows if wh.releases or not shared else stage_table(rows, f"{shared.rstrip('/')}/latest-ed-rows")
+
+
+def ranked_ed_rows(timely: DataFrame, method: str = "counts") -> DataFrame:
+    """The latest ED rows with ``perf_percentile``."""
+    return rank_ed_rows(latest_ed_rows(timely), method)
+
+
+def rank_ed_rows(latest: DataFrame, method: str = "counts") -> DataFrame:
+    """Add ``perf_percentile``. Facilities missing from the dimension rank too; callers drop them later."""
+    return peer_percentile(latest, ["measure_id"], "score_num", out="perf_percentile", invert=True, method=method)
 
 
 def measure_rollup(rows: DataFrame, *more: Column) -> DataFrame:
@@ -147,7 +162,7 @@ def ed_performance_unified(spark: SparkSession, root) -> DataFrame:
     joins are broadcasts.
     """
     wh = warehouse(spark, root)
-    ranked = ranked_ed_rows(wh.timely)
+    ranked = rank_ed_rows(typed_ed_rows(wh))
     hospital = hospital_rollup(ranked)
     measure = measure_rollup(ranked)
     rows = ranked.drop("measure_name").join(wh.dim, "facility_id").join(hospital, "facility_id")
@@ -182,9 +197,18 @@ def ed_performance_unified(spark: SparkSession, root) -> DataFrame:
 
 
 def ed_state_extremes(spark: SparkSession, root) -> DataFrame:
-    """Best and worst state on the reporting view's row-weighted index."""
-    pairs = ed_performance_unified(spark, root).select("state", "avg_state_ed_performance_index").distinct()
-    return state_extremes(pairs, "state", "avg_state_ed_performance_index")
+    """Best and worst state on the reporting view's row-weighted index.
+
+    A hospital counts in its state once for each of its ranked rows. Their
+    number beside its index gives that without the view's rows.
+    """
+    wh = warehouse(spark, root)
+    hospitals = rank_ed_rows(typed_ed_rows(wh)).groupBy("facility_id").agg(
+        F.count(F.lit(1)).alias("rows"), rnd(F.avg("perf_percentile"), 4).alias("ed_performance_index")
+    )
+    weighted = F.sum(F.col("rows") * F.col("ed_performance_index")) / F.sum("rows")
+    states = hospitals.join(wh.dim.select("facility_id", "state"), "facility_id").groupBy("state").agg(rnd(weighted, 4).alias("avg_state_ed_performance_index"))
+    return state_extremes(states, "state", "avg_state_ed_performance_index")
 
 
 def ed_index_by_type_ownership(spark: SparkSession, root) -> DataFrame:

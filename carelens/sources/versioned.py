@@ -10,6 +10,8 @@ replayed stream batch) replaces it whole.
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 
 
@@ -91,6 +93,16 @@ def mark_committed(spark: SparkSession, folder: str) -> None:
     fs.create(marker).close()
 
 
+def stage_table(df: DataFrame, folder: str) -> DataFrame:
+    """Write ``df`` to a new place below ``folder`` and read it back; Spark deletes it when its session ends."""
+    spark = df.sparkSession
+    path = f"{folder}/{uuid.uuid4().hex}"
+    df.write.parquet(path)
+    fs, p = _fs(spark, path)
+    fs.deleteOnExit(p)
+    return spark.read.schema(df.schema).parquet(path)
+
+
 def delete_folder(spark: SparkSession, folder: str) -> None:
     """Remove a folder that the calling run has just made."""
     fs, p = _fs(spark, folder)
