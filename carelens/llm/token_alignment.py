@@ -246,6 +246,15 @@ def align_tokens(documents: DataFrame, file_a: str, file_b: str) -> DataFrame:
     return documents.select(F.col("doc_id").cast("long"), "text").mapInArrow(aligned, schema)
 
 
+def link_parts(batch: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
+    """The batch in parts of about ``PRODUCT_ENTRIES`` links; the links of one text stay together."""
+    starts, first = batch.column("links").offsets.to_numpy(), 0
+    while first < len(batch):
+        last = max(first + 1, int(np.searchsorted(starts, starts[first] + PRODUCT_ENTRIES, side="right")) - 1)
+        yield batch.slice(first, last - first)
+        first = last
+
+
 def count_links(links: DataFrame, size_b: int) -> DataFrame:
     """link, n, is_best: how often ``links`` hold each id pair, and whether none of its B id has more."""
     counts = links.select(F.explode("links").alias("link")).groupBy("link").agg(F.count("*").alias("n"))
@@ -278,8 +287,8 @@ def weigh_links(aligned: DataFrame, size_b: int, frequent_pairs: int = FREQUENT_
         links, n, is_best = table.value
         # A last entry that no link has, for those beyond all others.
         links, n, is_best = np.append(links, -1), np.append(n, 0), np.append(is_best, False)
-        for batch in batches:
-            column = batch.column("links")
+        for part in (part for batch in batches for part in link_parts(batch)):
+            column = part.column("links")
             starts = column.offsets.to_numpy().astype(np.int64)
             found = column.values.to_numpy()[starts[0] : starts[-1]]
             starts = starts - starts[0]
@@ -288,7 +297,7 @@ def weigh_links(aligned: DataFrame, size_b: int, frequent_pairs: int = FREQUENT_
             sums = [np.concatenate(([0], np.cumsum(np.where(known, values[at], 0), dtype=np.int64)))[starts] for values in (is_best, n)]
             rare = np.concatenate(([0], np.cumsum(~known)))[starts].astype(np.int32)
             yield pa.RecordBatch.from_pydict(
-                {name: batch.column(name) for name in kept}
+                {name: part.column(name) for name in kept}
                 | {"n_links": pa.array(np.diff(starts)), "best": pa.array(np.diff(sums[0])), "total": pa.array(np.diff(sums[1]))}
                 | {"rare": pa.ListArray.from_arrays(pa.array(rare), pa.array(found[~known]))}
             )
