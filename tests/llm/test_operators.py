@@ -197,6 +197,20 @@ def test_few_trusted_documents_don_t_cost_a_language_its_good_ones(spark, docume
     assert sum(found[i].kept for i in range(250, 350)) >= 97
 
 
+@pytest.mark.parametrize("first_letter", ["а", "一"])
+def test_scripts_rare_in_the_corpus_are_judged_by_their_spelling(spark, documents, first_letter):
+    # Made-up texts: Latin ones fill the list of common characters, and the bad ones have their letters shuffled.
+    latin = [prose(i, 100) + " ".join(map(chr, range(33, 127))) * 3 for i in range(250)]
+    letters = sorted(set("".join(SYLLABLES)))
+    script = str.maketrans({c: chr(ord(first_letter) + 3 * k) for k, c in enumerate(letters)})
+    good = [prose(i, 100).translate(script) for i in range(300, 400)]
+    bad = ["".join(random.Random(i).sample(text, len(text))) for i, text in enumerate(good[:50])]
+    labels = spark.createDataFrame([(i, 1, 0) for i in range(300)], "doc_id long, quality int, toxic int")
+    found = rows(kneser_ney.classify_quality(documents([*latin, *good, *bad], langs=["en"] * 250 + ["xx"] * 150), labels))
+    assert sum(found[i].kept for i in range(250, 350)) >= 95
+    assert not any(found[i].kept for i in range(350, 400))
+
+
 def test_kneser_ney_rows_are_distributions(documents):
     model = kneser_ney.train(documents([prose(i, 200) for i in range(20)]))
     assert np.allclose(np.exp(model.logs.astype(float)).sum(axis=1), 1, atol=1e-4)
