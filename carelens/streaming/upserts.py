@@ -6,11 +6,14 @@ commits a new version numbered by the batch; a batch replayed after a
 failure merges into the same predecessor and rewrites the same version, so
 restarts neither lose nor double changes. The merge keeps, per key, the row
 with the greatest timestamp, so arrival order does not matter.
+
+The survey fact grows with every period, so it is stored in parts by period and
+facility, and a batch rewrites only the parts that it has rows for.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -24,10 +27,13 @@ from carelens.plans.history import (
 )
 from carelens.plans.history import APPLY_FACILITY_UPDATES_SQL
 from carelens.plans.warehouse import Warehouse, type_survey_rows, with_warehouse
+from carelens.sources.parted import merge_parts, read_parts
 from carelens.sources.versioned import commit_version, read_before, read_current
 from carelens.streaming.common import run_to_completion, stream_extract, stream_paths
 
 SURVEY_KEY = ("facility_id", "hcahps_measure_id", "end_date")
+# Parts of one period; changing it needs a new table.
+SURVEY_SLICES = 4
 SURVEY_VALUES = ("patient_survey_star_rating", "number_of_completed_surveys")
 SURVEY_SCHEMA = T.StructType(
     [
@@ -56,6 +62,12 @@ def latest_per_key(df: DataFrame, keys, order: str, values) -> DataFrame:
     return winner.select(*keys, *[F.col(f"w.{c}").alias(c) for c in values], F.col(f"w.{order}").alias(order))
 
 
+def survey_part() -> Column:
+    """The part of the survey fact that holds a row: its period and a slice of the facilities."""
+    slice_ = F.pmod(F.xxhash64("facility_id"), F.lit(SURVEY_SLICES))
+    return F.concat_ws("_", F.date_format("end_date", "yyyy-MM-dd"), slice_.cast("string"))
+
+
 def stream_survey_upsert(
     spark: SparkSession,
     root: str,
@@ -67,11 +79,14 @@ def stream_survey_upsert(
     Rows without a valid end date or of a facility missing from the dimension
     are written to the quarantine table, one folder per batch.
     """
-    paths = stream_paths(spark, root, "stream_survey_upsert", base)
+    paths = stream_paths(spark, root, "survey_fact_by_period", base)
     stream = stream_extract(spark, root, "survey_results", max_files_per_trigger)
     typed = type_survey_rows(stream, keep=(F.col("end_date").alias("raw_end_date"), "released_at"))
     known_ids = Warehouse(spark, root).dim.select("facility_id")
 
+    def newest(rows: DataFrame) -> DataFrame:
+        return latest_per_key(rows, SURVEY_KEY, "released_at", SURVEY_VALUES)
+
     def merge(batch: DataFrame, batch_id: int) -> None:
         dated = batch.where(F.col("end_date").isNotNull())
         unknown = dated.join(known_ids, "facility_id", "left_anti")
@@ -83,10 +98,7 @@ def stream_survey_upsert(
         )
         quarantined.write.mode("overwrite").parquet(f"{paths.quarantine}/batch={batch_id}")
         good = dated.join(known_ids, "facility_id", "left_semi").select(*SURVEY_SCHEMA.fieldNames())
-        version = batch_id + 1
-        previous = read_before(spark, paths.table, version, SURVEY_SCHEMA)
-        rows = good if previous is None else previous.unionByName(good)
-        commit_version(latest_per_key(rows, SURVEY_KEY, "released_at", SURVEY_VALUES), paths.table, version)
+        merge_parts(good, survey_part(), paths.table, batch_id + 1, newest)
 
     query = (
         typed.writeStream.option("checkpointLocation", paths.checkpoint)
@@ -95,9 +107,7 @@ def stream_survey_upsert(
         .start()
     )
     run_to_completion(query)
-    current = read_current(spark, paths.table, SURVEY_SCHEMA)
-    result = current if current is not None else spark.createDataFrame([], SURVEY_SCHEMA)
-    return result.select(*SURVEY_SCHEMA.fieldNames())
+    return read_parts(spark, paths.table, SURVEY_SCHEMA)
 
 
 def stream_facility_updates_merge(
