@@ -6,8 +6,8 @@ language's text contains as well (Ziv and Merhav, 1993). The language in whose
 text the document falls into the fewest phrases wins, after weighing a phrase
 by the cost of pointing into a text of that length.
 
-Only runs of letters are read. Phrases end with words, so the phrases of a word are counted once per worker
-and a document's count is the sum over its words.
+Both are read as running text: lower-case runs of letters with one space between
+them, so a phrase may span several words.
 """
 
 from __future__ import annotations
@@ -28,8 +28,8 @@ from carelens.llm.shared import map_documents, read_table
 # Fractions, raised digits and Roman numeral signs, which a word character may be as well.
 _SIGNS = "".join(sign for sign in map(chr, range(sys.maxunicode + 1)) if sign.isnumeric() and not sign.isalpha() and not sign.isdecimal())
 LETTERS = re.compile(rf"[^\W\d_{_SIGNS}]+")
-# Runs of letters to learn from; longer ones are read in pieces.
-PIECES = re.compile(rf"[^\W\d_{_SIGNS}]{{1,100}}")
+# Characters of running text that are chosen together to learn from.
+PASSAGE = 300
 UNKNOWN = "und"
 
 
@@ -77,56 +77,44 @@ class SuffixAutomaton:
         return count + (state != 0)
 
 
-class PhraseCounts(dict):
-    """Phrases per language of each word, as a row number of ``rows``."""
-
-    def __init__(self, samples: tuple[tuple[str, str], ...], limit: int = 500_000):
-        super().__init__()
-        self.automata, self.limit = [SuffixAutomaton(text) for _, text in samples], limit
-        self.rows: list[list[int]] = []
-
-    def __missing__(self, word: str) -> int:
-        letters = " ".join(LETTERS.findall(word))
-        self.rows.append([automaton.phrases(f" {letters} ") if letters else 0 for automaton in self.automata])
-        self[word] = len(self.rows) - 1
-        return self[word]
-
-    def trim(self) -> None:
-        if len(self) > self.limit:
-            self.clear()
-            self.rows.clear()
+def running_text(text: str | None) -> str:
+    """The runs of letters of a text in lower case, a space around each; empty without letters."""
+    runs = LETTERS.findall(text.lower()) if text else []
+    return f" {' '.join(runs)} " if runs else ""
 
 
 @lru_cache(maxsize=1)
-def phrase_counts(samples: tuple[tuple[str, str], ...]) -> PhraseCounts:
-    """The worker's own automata and counts, kept from one task to the next."""
-    return PhraseCounts(samples)
+def automata(samples: tuple[tuple[str, str], ...]) -> list[SuffixAutomaton]:
+    """The worker's own automata, kept from one task to the next."""
+    return [SuffixAutomaton(text) for _, text in samples]
 
 
-def distinct_words(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    """(lang, word) for each different word of each text."""
+def passages(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    """(lang, passage) for each stretch of ``PASSAGE`` characters of each text."""
     for batch in batches:
         for lang, text in zip(batch["lang"], batch["text"], strict=True):
-            yield pd.DataFrame({"word": sorted(set(PIECES.findall(text.lower())))}, dtype=object).assign(lang=lang)[["lang", "word"]]
+            running = running_text(text)
+            yield pd.DataFrame({"passage": [running[at : at + PASSAGE] for at in range(0, len(running), PASSAGE)]}, dtype=object).assign(lang=lang)[["lang", "passage"]]
 
 
-def language_samples(labelled: DataFrame, documents_each: int = 60, most_words: int = 6_000) -> tuple[tuple[str, str], ...]:
-    """(lang, words) per language, in code point order.
+def language_samples(labelled: DataFrame, documents_each: int = 200, passages_each: int = 200) -> tuple[tuple[str, str], ...]:
+    """(lang, text) per language, in code point order.
 
-    The words are the distinct ones of up to ``documents_each`` documents of any
-    length, chosen by hash. Of more than ``most_words``, those in most of the
-    documents are taken, then by hash, which bounds what the driver gathers.
+    The text is made of up to ``passages_each`` passages, chosen by hash from up
+    to ``documents_each`` documents of any length, chosen by hash as well. That
+    bounds what the driver gathers and the size of the automata. Line breaks,
+    which running text doesn't have, keep matches inside a passage.
     """
     lettered = labelled.where(F.col("lang").isNotNull() & F.col("text").rlike(r"\p{L}")).select("lang", "text", F.xxhash64("doc_id", "text").alias("_key"))
     first = Window.partitionBy("lang").orderBy("_key")
     chosen = lettered.select("lang", "_key").withColumn("_rank", F.row_number().over(first)).where(F.col("_rank") <= documents_each)
     texts = lettered.join(F.broadcast(chosen), ["lang", "_key"], "left_semi").select("lang", "text")
-    words = texts.mapInPandas(distinct_words, "lang string, word string").groupBy("lang", "word").agg(F.count("*").alias("n"))
-    common = Window.partitionBy("lang").orderBy(F.desc("n"), F.xxhash64("word"), "word")
-    found: dict[str, list[str]] = {}
-    for row in words.withColumn("_rank", F.row_number().over(common)).where(F.col("_rank") <= most_words).collect():
-        found.setdefault(row["lang"], []).append(row["word"])
-    return tuple((lang, " ".join(["", *sorted(found[lang]), ""])) for lang in sorted(found))
+    found = texts.mapInPandas(passages, "lang string, passage string").distinct()
+    drawn = Window.partitionBy("lang").orderBy(F.xxhash64("passage"), "passage")
+    samples: dict[str, list[str]] = {}
+    for row in found.withColumn("_rank", F.row_number().over(drawn)).where(F.col("_rank") <= passages_each).collect():
+        samples.setdefault(row["lang"], []).append(row["passage"])
+    return tuple((lang, "\n".join(sorted(samples[lang]))) for lang in sorted(samples))
 
 
 def identify_languages(documents: DataFrame, samples: tuple[tuple[str, str], ...]) -> DataFrame:
@@ -141,18 +129,16 @@ def identify_languages(documents: DataFrame, samples: tuple[tuple[str, str], ...
     costs = np.array([math.log2(len(text) + 1) for _, text in samples])
 
     def judged(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        counts = phrase_counts(samples)
+        models = automata(samples)
         for batch in batches:
-            counts.trim()
-            found = [[*map(counts.__getitem__, text.lower().split())] if text and names and LETTERS.search(text) else None for text in batch["text"]]
-            table = np.array(counts.rows, np.int64).reshape(-1, len(names))
             langs, scores = [], []
-            for rows in found:
-                if rows is None:
+            for text in batch["text"]:
+                running = running_text(text)
+                if not running or not names:
                     langs.append(UNKNOWN)
                     scores.append(0.0)
                     continue
-                bits = table[rows].sum(axis=0) * costs
+                bits = costs * [model.phrases(running) for model in models]
                 best = int(bits.argmin())
                 second = max(np.delete(bits, best).min(initial=math.inf), 1e-9)
                 langs.append(names[best])

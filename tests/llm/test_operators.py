@@ -294,7 +294,8 @@ def test_languages_with_only_long_documents_are_learned(documents):
     labelled = documents(texts, langs=["en"] * 6 + ["xx"] * 6).selectExpr("*", "false AS held_out")
     found = rows(cross_parsing.identify_languages(labelled, cross_parsing.language_samples(labelled)))
     assert [found[i].lang_pred for i in range(12)] == ["en"] * 6 + ["xx"] * 6
-    assert all(len(words.split()) == 50 for _, words in cross_parsing.language_samples(labelled, most_words=50))
+    few = cross_parsing.language_samples(labelled, passages_each=5)
+    assert all(len(text.split("\n")) == 5 and len(text) <= 5 * (cross_parsing.PASSAGE + 1) for _, text in few)
 
 
 def test_texts_without_letters_have_no_language(documents):
