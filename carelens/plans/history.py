@@ -92,9 +92,14 @@ def visible_dimension(state: DataFrame) -> DataFrame:
     return state.where(~F.col("is_closed")).select(*DIMENSION_COLUMNS)
 
 
-def changed_facilities(wh: Warehouse) -> DataFrame:
-    """The dimension with all facility changes applied, and each facility's overall rating after them."""
-    state = initial_state(wh.dim).join(wh.overall.select("facility_id", RATING), "facility_id", "left")
+def changed_facilities(wh: Warehouse | SparkSession, root=None) -> DataFrame:
+    """The dimension with all facility changes applied, and each facility's overall rating after them.
+
+    Takes a warehouse, or a session and a folder of extracts.
+    """
+    wh = wh if root is None else warehouse(wh, root)
+    # Both sides have a row for every facility, too many to broadcast.
+    state = initial_state(wh.dim).join(wh.overall.select("facility_id", RATING).hint("merge"), "facility_id", "left")
     changes = changes_as_state(clean_changes(wh.raw("facility_updates")))
     return merge_state(state, changes, (*STATE_COLUMNS, RATING)).where("NOT is_closed").select(*DIMENSION_COLUMNS, RATING)
 

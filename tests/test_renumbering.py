@@ -60,3 +60,9 @@ def test_a_reopened_hospital_is_found_again(spark, data_dir):
 def test_no_changes_give_no_rows(spark):
     root = write_extracts({"facility_info": [facility("1", "UT", "Acute Care Hospitals", "Proprietary", "Yes", "4")]})
     assert renumbering.renumbered_facilities(spark, root).collect() == []
+
+
+def test_facilities_are_not_broadcast(spark, capsys):
+    rows = spark.createDataFrame([("1", "Mercy Hospital", "Salem", "UT")], "facility_id string, facility_name string, city_town string, state string")
+    renumbering.alike_facilities(rows, rows).explain()
+    assert "Broadcast" not in capsys.readouterr().out
