@@ -211,6 +211,14 @@ def test_scripts_rare_in_the_corpus_are_judged_by_their_spelling(spark, document
     assert not any(found[i].kept for i in range(350, 400))
 
 
+def test_all_trusted_documents_teach(spark, monkeypatch):
+    taught = []
+    monkeypatch.setattr(kneser_ney, "train", lambda texts: taught.append(texts.count()))
+    docs = spark.range(12_000).selectExpr("id AS doc_id", "'en' AS lang", "concat('made up ', id) AS text")
+    kneser_ney.classify_quality(docs, docs.selectExpr("doc_id", "1 AS quality", "0 AS toxic"))
+    assert sum(taught) == 12_000
+
+
 def test_kneser_ney_rows_are_distributions(documents):
     model = kneser_ney.train(documents([prose(i, 200) for i in range(20)]))
     assert np.allclose(np.exp(model.logs.astype(float)).sum(axis=1), 1, atol=1e-4)
