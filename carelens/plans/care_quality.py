@@ -276,7 +276,7 @@ def suppression_rate_by_state(spark: SparkSession, root) -> DataFrame:
         parse_iso_date(strip_line_breaks(F.col("end_date"))).alias("end_date"),
         reported.alias("reported"),
     ).where(F.col("end_date").isNotNull())
-    known = rows.join(wh.dim.select("facility_id", "state"), "facility_id")
+    known = wh.by_facility(rows, "care_measures").join(wh.dim.select("facility_id", "state"), "facility_id")
     per_facility = known.groupBy("state", "measure_id", "end_date", "facility_id").agg(
         F.max(F.col("reported").cast("int")).alias("reported")
     )
