@@ -35,7 +35,7 @@ def _scored(timely: DataFrame) -> DataFrame:
 def collapse_duplicate_care_rows(spark: SparkSession, root) -> DataFrame:
     """One row per (facility, measure, score, sample, end date), with the greatest name."""
     wh = warehouse(spark, root)
-    return collapse_duplicates(wh.timely, COLLAPSE_KEY, label="measure_name", copies="copies")
+    return collapse_duplicates(wh.by_facility(wh.timely, "care_measures"), COLLAPSE_KEY, label="measure_name", copies="copies")
 
 
 def latest_care_snapshot(spark: SparkSession, root) -> DataFrame:
