@@ -219,6 +219,18 @@ def test_all_trusted_documents_teach(spark, monkeypatch):
     assert sum(taught) == 12_000
 
 
+@pytest.mark.parametrize("marks", [kneser_ney.MARKS, 1 << 12])
+def test_trusted_texts_are_found_without_moving_texts(spark, monkeypatch, capsys, marks):
+    monkeypatch.setattr(kneser_ney, "MARKS", marks)
+    docs = spark.range(10_000).selectExpr("IF(id % 7 = 0, NULL, id) AS doc_id", "concat('text ', id) AS text")
+    found = kneser_ney.trusted_texts(docs.unionAll(docs), spark.range(0, 10_000, 10).selectExpr("id AS trusted_id"))
+    expected = [(i, f"text {i}") for i in range(0, 10_000, 10) if i % 7]
+    assert sorted(map(tuple, found.collect())) == sorted(expected * 2)
+    capsys.readouterr()
+    found.explain()
+    assert "SortMergeJoin" not in capsys.readouterr().out
+
+
 def test_kneser_ney_rows_are_distributions(documents):
     model = kneser_ney.train(documents([prose(i, 200) for i in range(20)]))
     assert np.allclose(np.exp(model.logs.astype(float)).sum(axis=1), 1, atol=1e-4)
