@@ -156,6 +156,19 @@ def _write_tables(built: Warehouse, base: str, place: str, contents: dict[str, t
             setattr(built, attribute, write_table(getattr(built, attribute), f"{base}/{place}/{name}", PARTITIONS.get(name, ())))
 
 
+def _moved_facilities(old: DataFrame, new: DataFrame) -> DataFrame:
+    """The facilities that only one of two dimensions has, and whether it is the new one (``entered``)."""
+    sides = [dim.select("facility_id", F.lit(True).alias(side)) for dim, side in ((old, "_old"), (new, "_new"))]
+    both = sides[0].join(sides[1], "facility_id", "full_outer")
+    return both.where("_old IS NULL OR _new IS NULL").select("facility_id", F.col("_old").isNull().alias("entered"))
+
+
+def _survey_after(built: Warehouse, published: DataFrame, moved: DataFrame) -> DataFrame:
+    """The published patient rating fact without facilities that left, and with the rows held back for those that entered."""
+    entered = Warehouse(built.spark, extracts=built.extracts, dim=moved.where("entered"))
+    return published.join(moved.where("NOT entered"), "facility_id", "left_anti").unionByName(entered.survey)
+
+
 def publish_changes(spark: SparkSession, path: str) -> int:
     """Apply the facility changes held by the newest release below ``path`` as a further release; returns its number.
 
@@ -174,11 +187,18 @@ def publish_changes(spark: SparkSession, path: str) -> int:
     shown = opened.dim.join(opened.overall, "facility_id").select(*facilities.columns)
     if _same_rows(facilities, shown):
         return newest
-    with _new_release(spark, base) as (place, contents):
-        contents |= {name: before[name] for name in (*EXTRACT_COLUMNS, "fact_timely_care") if name in before}
-        built.dim = facilities.drop(RATING)
-        built.overall = facilities.select("facility_id", RATING, F.col(RATING).isNotNull().alias("is_available"))
-        _write_tables(built, base, place, contents)
+    # Once counted, its size is known, and Spark needn't shuffle the survey to look up a few facilities.
+    moved = _moved_facilities(opened.dim, facilities).persist()
+    try:
+        moved.count()
+        with _new_release(spark, base) as (place, contents):
+            contents |= {name: before[name] for name in (*EXTRACT_COLUMNS, "fact_timely_care") if name in before}
+            built.dim = facilities.drop(RATING)
+            built.overall = facilities.select("facility_id", RATING, F.col(RATING).isNotNull().alias("is_available"))
+            built.survey = _survey_after(built, opened.survey, moved)
+            _write_tables(built, base, place, contents)
+    finally:
+        moved.unpersist()
     return int(place.removeprefix("v="))
 
 

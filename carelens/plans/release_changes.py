@@ -18,21 +18,20 @@ KEYS = {
     "fact_patients_rating": ("facility_id", "hcahps_measure_id", "end_date"),
     "fact_timely_care": ("facility_id", "measure_id", "end_date"),
 }
-# Keys are dealt into so many ranges, and only ranges that differ are compared row by row.
-RANGES = 1 << 16
+# Facilities are dealt into so many ranges, and only ranges that differ are compared row by row.
+RANGES = 1 << 20
 SCHEMA = "table_name string, key_text string, change string, changed_columns string"
 
 
-def differing_rows(old: DataFrame, new: DataFrame, keys: tuple[str, ...], ranges: int = RANGES) -> DataFrame:
-    """key_text, change and changed_columns for every key whose rows differ.
+def unequal_ranges(old: DataFrame, new: DataFrame, keys: tuple[str, ...], ranges: int = RANGES) -> DataFrame:
+    """The rows of both tables, marked by ``_is_new``, from those ranges of the first key in which they differ.
 
-    A first pass adds up a digest of the rows per range of keys, which moves next
-    to nothing. The rows of ranges with unequal sums are then compared key by
-    key. A key may have several rows, as care results do; they are compared as a
-    whole, whatever their order.
+    A digest of the rows is added up per range, which moves next to nothing.
+    Rows of a facility share a range, so a facility that leaves or enters with
+    all its rows makes one range differ and not one per row.
     """
     columns = sorted(set(old.columns) - set(keys))
-    at = F.pmod(F.xxhash64(*keys), F.lit(ranges)).alias("_range")
+    at = F.pmod(F.xxhash64(keys[0]), F.lit(ranges)).alias("_range")
     # Hashing skips nulls, so the digest also takes which columns are null.
     digest = F.xxhash64(*keys, *columns, *[F.col(c).isNull() for c in (*keys, *columns)]).cast("decimal(20,0)")
     sums = [rows.groupBy(at).agg(F.struct(F.count("*"), F.sum(digest)).alias(side)) for rows, side in ((old, "_old"), (new, "_new"))]
@@ -40,12 +39,23 @@ def differing_rows(old: DataFrame, new: DataFrame, keys: tuple[str, ...], ranges
 
     # At most ``ranges`` numbers.
     sides = [rows.select("*", at, F.lit(is_new).alias("_is_new")).join(F.broadcast(unequal), "_range", "left_semi") for rows, is_new in ((old, False), (new, True))]
+    return sides[0].unionByName(sides[1]).drop("_range")
+
+
+def differing_rows(old: DataFrame, new: DataFrame, keys: tuple[str, ...], ranges: int = RANGES) -> DataFrame:
+    """key_text, change and changed_columns for every key whose rows differ.
+
+    Only rows of ranges that differ are compared key by key. A key may have
+    several rows, as care results do; they are compared as a whole, whatever
+    their order.
+    """
+    columns = sorted(set(old.columns) - set(keys))
 
     def values(value, is_new: bool):
         return F.sort_array(F.collect_list(F.when(F.col("_is_new") == is_new, F.struct(value))))
 
     whole = F.struct(*columns)
-    compared = sides[0].unionByName(sides[1]).groupBy(*keys).agg(
+    compared = unequal_ranges(old, new, keys, ranges).groupBy(*keys).agg(
         F.count_if(~F.col("_is_new")).alias("_n_old"), F.count_if("_is_new").alias("_n_new"), (values(whole, False) != values(whole, True)).alias("_differs"),
         F.concat_ws(",", *[F.when(values(F.col(c), False) != values(F.col(c), True), c) for c in columns]).alias("_columns"),
     )

@@ -4,7 +4,7 @@ import datetime as dt
 
 import pytest
 
-from carelens.plans import publishing, release_changes, timeliness
+from carelens.plans import publishing, release_changes, timeliness, warehouse
 from tests.tables import care, facility, survey, write_extracts
 
 STAR = "Cleanliness - star rating"
@@ -51,6 +51,25 @@ def test_changes_become_a_release_whose_tables_fit(spark, tmp_path):
     assert release_changes.compare_releases(spark, target, 1, 1).count() == 0
 
 
+def test_changed_survey_holds_what_its_dimension_calls_for(spark, tmp_path):
+    target, root = str(tmp_path / "warehouse"), write_extracts({
+        "facility_info": [hospital("1"), hospital("2"), hospital("3"), hospital("3", city_town="OTHER")],
+        "facility_updates": [change("1", "close", 2), change("3", "update", 3), change("9", "open", 1)],
+        "survey_results": [survey(f, m, STAR, "3", "100", end) for f in ("1", "2", "3", "8", "9") for m, end in (("A", "2024-12-31"), ("A", "2024-12-31"), ("B", "2023-12-31"), ("B", "soon"))],
+    })
+    publishing.publish_facility_updates(spark, root, target)
+    opened = publishing.open_warehouse(spark, target)
+    anew = warehouse.Warehouse(spark, root, dim=opened.dim).survey
+    assert sorted(map(str, opened.survey.collect())) == sorted(map(str, anew.collect()))
+    assert sorted(r.facility_id for r in opened.survey.collect()) == ["2", "2", "3", "3", "9", "9"]
+
+
+def test_only_rows_near_a_change_are_compared(spark):
+    old = spark.range(400_000).selectExpr("id % 20 AS facility_id", "id AS measure_id", "0 AS score")
+    compared = release_changes.unequal_ranges(old, old.where("facility_id <> 3"), ("facility_id", "measure_id"))
+    assert [tuple(r) for r in compared.groupBy("facility_id", "_is_new").count().collect()] == [(3, False, 20_000)]
+
+
 def test_a_run_that_fails_half_way_leaves_the_release_before(spark, tmp_path, monkeypatch):
     target = str(tmp_path / "warehouse")
     publishing.publish_warehouse(spark, extracts(), target)
